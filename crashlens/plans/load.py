@@ -178,3 +178,98 @@ def crash_people_query(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Clean crashes paired with the clean persons recorded for them."""
     load = Load.read(spark, raw_folder)
     return crash_people_join(load.crashes, load.people)
+
+
+# ---- reference SQL (DuckDB dialect) over the raw tables, used by the tests ----
+
+WINDOW_SQL = (
+    "TRY_CAST(crash_date AS TIMESTAMP) "
+    "BETWEEN TIMESTAMP '2023-01-01 00:00:00' AND TIMESTAMP '2023-12-31 23:59:59'"
+)
+
+CLEAN_CRASH_SQL = f"""
+SELECT crash_record_id, CAST(posted_speed_limit AS BIGINT) AS posted_speed_limit,
+       traffic_control_device, device_condition, weather_condition, lighting_condition,
+       first_crash_type, trafficway_type, alignment, roadway_surface_cond, road_defect,
+       crash_type, damage, prim_contributory_cause, sec_contributory_cause,
+       CAST(street_no AS BIGINT) AS street_no, street_direction,
+       COALESCE(street_name, 'Unknown') AS street_name, CAST(num_units AS BIGINT) AS num_units,
+       COALESCE(most_severe_injury, 'Unknown') AS most_severe_injury,
+       CAST(COALESCE(injuries_total, '0') AS BIGINT) AS injuries_total,
+       CAST(crash_hour AS BIGINT) AS crash_hour, crash_day_of_week,
+       CAST(crash_month AS BIGINT) AS crash_month
+FROM crashes
+WHERE {WINDOW_SQL} AND street_direction IS NOT NULL
+"""
+
+CLEAN_VEHICLE_SQL = f"""
+SELECT crash_unit_id, crash_record_id, crash_date, unit_type,
+       CAST(vehicle_id AS DOUBLE) AS vehicle_id, COALESCE(cmrc_veh_i, 'N') AS cmrc_veh_i,
+       COALESCE(make, 'UNKNOWN') AS make, COALESCE(model, 'UNKNOWN') AS model, lic_plate_state,
+       TRY_CAST(vehicle_year AS DOUBLE) AS vehicle_year,
+       COALESCE(vehicle_defect, 'UNKNOWN') AS vehicle_defect,
+       COALESCE(vehicle_type, 'UNKNOWN/NA') AS vehicle_type, vehicle_use,
+       COALESCE(maneuver, 'UNKNOWN/NA') AS maneuver, COALESCE(fire_i, 'N') AS fire_i,
+       CAST(occupant_cnt AS DOUBLE) AS occupant_cnt, exceed_speed_limit_i,
+       COALESCE(first_contact_point, 'UNKNOWN') AS first_contact_point,
+       COALESCE(hazmat_present_i, 'U') AS hazmat_present_i,
+       COALESCE(hazmat_vio_cause_crash_i, 'U') AS hazmat_vio_cause_crash_i
+FROM crash_units
+WHERE {WINDOW_SQL}
+  AND TRY_CAST(vehicle_year AS DOUBLE) <= 2024
+  AND unit_type IS NOT NULL
+  AND unit_type NOT IN ('pedestrian', 'BICYCLE', 'EQUESTRIAN', 'NON-MOTOR VEHICLE')
+  AND lic_plate_state IS NOT NULL
+"""
+
+CLEAN_PEOPLE_SQL = f"""
+SELECT person_id, person_type, crash_record_id, CAST(vehicle_id AS DOUBLE) AS vehicle_id,
+       COALESCE(seat_no, '9') AS seat_no, city, state, COALESCE(sex, 'UNKNOWN') AS sex,
+       CAST(age AS DOUBLE) AS age, COALESCE(safety_equipment, 'USAGE UNKNOWN') AS safety_equipment,
+       airbag_deployed, COALESCE(ejection, 'UNKNOWN') AS ejection, injury_classification,
+       COALESCE(driver_action, 'UNKNOWN') AS driver_action, driver_vision,
+       COALESCE(physical_condition, 'UNKNOWN') AS physical_condition, bac_result
+FROM crash_people
+WHERE {WINDOW_SQL}
+"""
+
+_VEHICLE_TAIL_SQL = ", ".join(
+    "v.crash_record_id AS crash_record_id_v" if c == "crash_record_id" else f"v.{c}"
+    for c in CLEAN_VEHICLE_COLUMNS
+)
+_CV_FOR_FACT_SQL = ", ".join(
+    f"cv.{c} AS {CRASH_VEHICLE_RENAMES_FOR_FACT[c]}" if c in CRASH_VEHICLE_RENAMES_FOR_FACT else f"cv.{c}"
+    for c in CLEAN_CRASH_COLUMNS + [VEHICLE_RENAMES_FOR_CRASH.get(c, c) for c in CLEAN_VEHICLE_COLUMNS]
+)
+
+# Clean tables, crash-vehicle rows and the 61-column fact, as common table expressions.
+FACT_CTES_SQL = f"""
+clean_crash AS ({CLEAN_CRASH_SQL}),
+clean_vehicle AS ({CLEAN_VEHICLE_SQL}),
+clean_people AS ({CLEAN_PEOPLE_SQL}),
+crash_vehicle AS (
+  SELECT c.*, {_VEHICLE_TAIL_SQL}
+  FROM clean_crash c LEFT JOIN clean_vehicle v ON c.crash_record_id = v.crash_record_id
+),
+fact AS (
+  SELECT p.*, {_CV_FOR_FACT_SQL}
+  FROM clean_people p LEFT JOIN crash_vehicle cv ON p.vehicle_id = cv.vehicle_id
+)
+"""
+
+CRASH_VEHICLE_SQL = f"WITH {FACT_CTES_SQL} SELECT * FROM crash_vehicle"
+
+PERSON_FACT_SUMMARY_SQL = f"WITH {FACT_CTES_SQL} SELECT {', '.join(FACT_SUMMARY_COLUMNS)} FROM fact"
+
+PEOPLE_VEHICLE_SQL = f"""
+WITH {FACT_CTES_SQL}
+SELECT p.*, {", ".join(f"v.{c} AS {VEHICLE_RENAMES_FOR_PEOPLE[c]}" if c in VEHICLE_RENAMES_FOR_PEOPLE else f"v.{c}"
+                      for c in CLEAN_VEHICLE_COLUMNS)}
+FROM clean_people p LEFT JOIN clean_vehicle v ON p.vehicle_id = v.vehicle_id
+"""
+
+CRASH_PEOPLE_SQL = f"""
+WITH {FACT_CTES_SQL}
+SELECT c.*, {", ".join(f"p.{c}" for c in CLEAN_PEOPLE_COLUMNS if c != "crash_record_id")}
+FROM clean_crash c JOIN clean_people p ON c.crash_record_id = p.crash_record_id
+"""

@@ -8,16 +8,25 @@ rerun never reads a half-written table from an earlier one.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when the session names none."""
+    """The session's shared checkpoint folder.
+
+    On a cluster the folder must be named by ``spark.checkpoint.dir``; a
+    session without one fails. A single-machine (``local``) session without
+    one gets a fresh temporary folder, since all its tasks share one disk.
+    """
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="crashlens-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
