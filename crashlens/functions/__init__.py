@@ -6,7 +6,6 @@ from crashlens.functions.columns import (
     is_number_text,
     lenient_double,
     multi_select,
-    nan_to_null,
     not_in_keep_null,
     nullable_double,
     strict_long,
@@ -18,7 +17,6 @@ __all__ = [
     "is_number_text",
     "lenient_double",
     "multi_select",
-    "nan_to_null",
     "not_in_keep_null",
     "nullable_double",
     "strict_long",

@@ -1,7 +1,9 @@
 """Column expressions for the feed's cleaning and filtering rules.
 
-Everything here returns a ``Column`` built from ``pyspark.sql.functions``, so
-the rules run inside whole-stage codegen and never cross into Python.
+Every rule is written once as Spark SQL expression text and handed to
+``F.expr``, so a rule costs one call into the JVM however many operators it
+uses, and it runs inside whole-stage codegen like any built-in expression.
+Functions take column *names*.
 """
 
 from __future__ import annotations
@@ -12,82 +14,111 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def in_window(col: Column, start: str, end: str) -> Column:
+def q(name: str) -> str:
+    """Quote a column name for SQL expression text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def lit_sql(value: str) -> str:
+    """A string literal for SQL expression text."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def in_window_sql(name: str, start: str, end: str) -> str:
+    ts = f"try_cast(CAST({q(name)} AS STRING) AS TIMESTAMP_NTZ)"
+    return (f"coalesce({ts} BETWEEN CAST({lit_sql(start)} AS TIMESTAMP_NTZ) "
+            f"AND CAST({lit_sql(end)} AS TIMESTAMP_NTZ), false)")
+
+
+def in_window(name: str, start: str, end: str) -> Column:
     """True when the text reads as a timestamp from ``start`` to ``end``, both inclusive.
 
     Text that does not read as a timestamp is outside (false, never null), so
     fractional seconds past ``end`` such as ``...T23:59:59.5`` are outside too.
     """
-    ts = col.cast("string").try_cast("timestamp_ntz")
-    within = ts.between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"))
-    return F.coalesce(within, F.lit(False))
+    return F.expr(in_window_sql(name, start, end))
 
 
-def nan_to_null(col: Column) -> Column:
-    """Missing numbers are SQL NULL, never NaN, so they cannot match in joins."""
-    return F.when(~F.isnan(col), col)
+def lenient_double_sql(name: str) -> str:
+    return f"nanvl(try_cast({q(name)} AS DOUBLE), CAST(NULL AS DOUBLE))"
 
 
-def lenient_double(col: Column) -> Column:
-    """Parse text as a number; text that is not one becomes null."""
-    return nan_to_null(col.try_cast("double"))
+def lenient_double(name: str) -> Column:
+    """Parse text as a number; text that is not one (or NaN) becomes null."""
+    return F.expr(lenient_double_sql(name))
 
 
-def nullable_double(col: Column, name: str) -> Column:
-    """Cast to double: null stays null, text that is not a number fails the job."""
-    parsed = col.try_cast("double")
-    return F.when(col.isNotNull() & parsed.isNull(), F.raise_error(F.concat(
-        F.lit(f"cannot read {name} as a number: '"), col.cast("string"), F.lit("'"),
-    ))).otherwise(nan_to_null(parsed))
+def nullable_double_sql(name: str) -> str:
+    parsed = f"try_cast({q(name)} AS DOUBLE)"
+    message = f"concat({lit_sql(f'cannot read {name} as a number: ')}, CAST({q(name)} AS STRING))"
+    return (f"CASE WHEN {q(name)} IS NOT NULL AND {parsed} IS NULL "
+            f"THEN CAST(raise_error({message}) AS DOUBLE) "
+            f"ELSE nanvl({parsed}, CAST(NULL AS DOUBLE)) END")
 
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+def nullable_double(name: str) -> Column:
+    """Cast to double: null stays null, NaN becomes null, text that is not a number fails the job."""
+    return F.expr(nullable_double_sql(name))
 
 
-def is_integer_text(col: Column) -> Column:
+INTEGER_TEXT = "^[+-]?[0-9]+$"
+
+
+def is_integer_text_sql(name: str) -> str:
+    text = f"CAST({q(name)} AS STRING)"
+    return f"coalesce({text} RLIKE {lit_sql(INTEGER_TEXT)} AND try_cast({text} AS BIGINT) IS NOT NULL, false)"
+
+
+def is_integer_text(name: str) -> Column:
     """Optionally signed decimal digits that fit a bigint; null is not integer text."""
-    text = col.cast("string")
-    return F.coalesce(text.rlike(INTEGER_TEXT) & text.try_cast("bigint").isNotNull(), F.lit(False))
+    return F.expr(is_integer_text_sql(name))
 
 
-def is_number_text(col: Column) -> Column:
+def is_number_text(name: str) -> Column:
     """Null, or a value that reads as a number."""
-    return col.isNull() | col.try_cast("double").isNotNull()
+    return F.expr(f"{q(name)} IS NULL OR try_cast({q(name)} AS DOUBLE) IS NOT NULL")
+
 
+def strict_long_sql(name: str) -> str:
+    message = (f"concat({lit_sql(f'cannot read {name} as an integer: ')}, "
+               f"coalesce(CAST({q(name)} AS STRING), 'null'))")
+    return (f"CASE WHEN NOT ({is_integer_text_sql(name)}) THEN CAST(raise_error({message}) AS BIGINT) "
+            f"ELSE try_cast({q(name)} AS BIGINT) END")
 
-def strict_long(col: Column, name: str) -> Column:
+
+def strict_long(name: str) -> Column:
     """Cast to bigint: null or text that is not an integer fails the job."""
-    parsed = col.try_cast("bigint")
-    return F.when(~is_integer_text(col), F.raise_error(F.concat(
-        F.lit(f"cannot read {name} as an integer: '"), F.coalesce(col.cast("string"), F.lit("null")),
-        F.lit("'"),
-    ))).otherwise(parsed)
+    return F.expr(strict_long_sql(name))
 
 
-def not_in_keep_null(col: Column, values: Sequence[str]) -> Column:
-    """Row passes unless it equals one of ``values`` exactly; null passes."""
+def not_in_keep_null_sql(name: str, values: Sequence[str]) -> str:
     if not values:
-        return F.lit(True)
-    return col.isNull() | ~col.isin(list(values))
+        return "true"
+    return f"({q(name)} IS NULL OR {q(name)} NOT IN ({', '.join(lit_sql(v) for v in values)}))"
 
 
-def multi_select(col: Column, values: Iterable[str | None] | None) -> Column | None:
-    """Dashboard multi-select: exact match on any listed value, a null element matching null.
+def not_in_keep_null(name: str, values: Sequence[str]) -> Column:
+    """Row passes unless it equals one of ``values`` exactly; null passes."""
+    return F.expr(not_in_keep_null_sql(name, values))
 
-    A missing or empty list means no filter, returned as ``None``.
-    """
+
+def multi_select_sql(name: str, values: Iterable[str | None] | None) -> str | None:
     if values is None:
         return None
     values = list(values)
     if not values:
         return None
     present = sorted({v for v in values if v is not None})
-    cond = col.isin(present) if present else F.lit(False)
+    terms = [f"{q(name)} IN ({', '.join(lit_sql(v) for v in present)})"] if present else []
     if any(v is None for v in values):
-        cond = cond | col.isNull()
-    return F.coalesce(cond, F.lit(False))
+        terms.append(f"{q(name)} IS NULL")
+    return f"coalesce({' OR '.join(terms)}, false)"
+
 
+def multi_select(name: str, values: Iterable[str | None] | None) -> Column | None:
+    """Dashboard multi-select: exact match on any listed value, a null element matching null.
 
-def label_text(col: Column) -> Column:
-    """A chart label as text: integers in decimal, doubles with their fractional digit."""
-    return col.cast("string")
+    A missing or empty list means no filter, returned as ``None``.
+    """
+    sql = multi_select_sql(name, values)
+    return None if sql is None else F.expr(sql)

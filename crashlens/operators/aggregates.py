@@ -24,7 +24,7 @@ from crashlens.functions.columns import not_in_keep_null
 def value_counts(df: DataFrame, key: str, *, weight: str | None = None,
                  exclude: Sequence[str] = (), out: str = "people") -> DataFrame:
     """Rows (or summed weights) per non-null ``key``, after removing ``exclude`` values."""
-    rows = df.where(F.col(key).isNotNull() & not_in_keep_null(F.col(key), exclude))
+    rows = df.where(F.col(key).isNotNull() & not_in_keep_null(key, exclude))
     measure = F.sum(weight) if weight else F.count(F.lit(1))
     return rows.groupBy(key).agg(measure.cast("bigint").alias(out))
 

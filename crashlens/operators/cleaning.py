@@ -10,17 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.functions.columns import (
     in_window,
-    lenient_double,
-    multi_select,
+    in_window_sql,
+    lenient_double_sql,
+    lit_sql,
+    multi_select_sql,
     not_in_keep_null,
-    nullable_double,
-    strict_long,
+    nullable_double_sql,
+    q,
+    strict_long_sql,
 )
 from crashlens.specs import WINDOW_COLUMN, WINDOW_END, WINDOW_START, CleaningSpec
 
@@ -50,17 +53,17 @@ def add_missing_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
 def filter_date_range(df: DataFrame, column: str = WINDOW_COLUMN,
                       start: str = WINDOW_START, end: str = WINDOW_END) -> DataFrame:
     """Keep rows whose ``column`` reads as a timestamp within ``[start, end]``."""
-    return df.where(in_window(F.col(column), start, end))
+    return df.where(in_window(column, start, end))
 
 
 def filter_upper_bound(df: DataFrame, column: str, bound: float) -> DataFrame:
     """Keep rows whose numeric value is at most ``bound``; missing values are dropped."""
-    return df.where(lenient_double(F.col(column)) <= bound)
+    return df.where(F.expr(f"{lenient_double_sql(column)} <= {bound}"))
 
 
 def filter_exclude_values(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
     """Remove rows equal to one of ``values`` (case-sensitive); nulls stay."""
-    return df.where(not_in_keep_null(F.col(column), values))
+    return df.where(not_in_keep_null(column, values))
 
 
 def drop_null_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -74,18 +77,26 @@ def filter_multi_select(df: DataFrame, selections: Mapping[str, Sequence[str | N
     ``None`` or an empty list means no filter on that column; a ``None`` element
     matches null values; matching is exact (case and blanks count).
     """
-    for column, values in selections.items():
-        cond = multi_select(F.col(column), values)
-        if cond is not None:
-            df = df.where(cond)
-    return df
+    conds = [c for c in (multi_select_sql(col, vals) for col, vals in selections.items()) if c]
+    return df.where(F.expr(" AND ".join(conds))) if conds else df
 
 
 def fill_null_labels(df: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     """Replace nulls with a per-column label; empty text is not null and stays."""
     if not labels:
         return df
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in labels.items()})
+    return df.withColumns({c: F.expr(f"coalesce({q(c)}, {lit_sql(v)})") for c, v in labels.items()})
+
+
+def _cast_sql(spec_like, column: str) -> str | None:
+    strict_longs, nullable_doubles, lenient_doubles = spec_like
+    if column in strict_longs:
+        return strict_long_sql(column)
+    if column in nullable_doubles:
+        return nullable_double_sql(column)
+    if column in lenient_doubles:
+        return lenient_double_sql(column)
+    return None
 
 
 def apply_schema(df: DataFrame, *, strict_longs: Sequence[str] = (),
@@ -98,14 +109,12 @@ def apply_schema(df: DataFrame, *, strict_longs: Sequence[str] = (),
     text into null. Spark prunes unused columns, so a strict cast is only
     checked where its column is read; writing the table checks every row.
     """
-    casts: dict[str, Column] = {}
-    for c in strict_longs:
-        casts[c] = strict_long(F.col(c), c)
-    for c in nullable_doubles:
-        casts[c] = nullable_double(F.col(c), c)
-    for c in lenient_doubles:
-        casts[c] = lenient_double(F.col(c))
-    return df.withColumns(casts) if casts else df
+    casts = (tuple(strict_longs), tuple(nullable_doubles), tuple(lenient_doubles))
+    exprs = []
+    for c in df.columns:
+        sql = _cast_sql(casts, c)
+        exprs.append(f"{sql} AS {q(c)}" if sql else q(c))
+    return df.selectExpr(*exprs)
 
 
 def limit_rows(df: DataFrame, n: int | None, order_by: Sequence[str]) -> DataFrame:
@@ -119,34 +128,46 @@ def limit_rows(df: DataFrame, n: int | None, order_by: Sequence[str]) -> DataFra
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
 
 
-def row_rule_failed(spec: CleaningSpec) -> Column:
+def keep_sql(spec: CleaningSpec) -> str:
+    """Predicate of a kept row: inside the window and passing every row rule."""
+    terms = [in_window_sql(WINDOW_COLUMN, WINDOW_START, WINDOW_END)]
+    terms += [f"coalesce({rule.keep}, false)" for rule in spec.row_rules]
+    return " AND ".join(f"({t})" for t in terms)
+
+
+def first_failed_rule_sql(spec: CleaningSpec) -> str:
     """Name of the first rule a row fails, window first; null for a kept row."""
-    expr = F.when(~in_window(F.col(WINDOW_COLUMN), WINDOW_START, WINDOW_END), F.lit("outside_window"))
-    for rule in spec.row_rules:
-        expr = expr.when(~F.coalesce(rule.keep(), F.lit(False)), F.lit(rule.name))
-    return expr
+    whens = [f"WHEN NOT {in_window_sql(WINDOW_COLUMN, WINDOW_START, WINDOW_END)} THEN 'outside_window'"]
+    whens += [f"WHEN NOT coalesce({rule.keep}, false) THEN {lit_sql(rule.name)}" for rule in spec.row_rules]
+    return "CASE " + " ".join(whens) + " END"
 
 
 def keep_rows(df: DataFrame, spec: CleaningSpec) -> DataFrame:
     """Rows inside the window that pass every row rule of ``spec``."""
-    cond = in_window(F.col(WINDOW_COLUMN), WINDOW_START, WINDOW_END)
-    for rule in spec.row_rules:
-        cond = cond & F.coalesce(rule.keep(), F.lit(False))
-    return df.where(cond)
+    return df.where(F.expr(keep_sql(spec)))
+
+
+def clean_sql(spec: CleaningSpec, columns: Sequence[str]) -> list[str]:
+    """Projection of a kept row: fills, then casts; dropped columns left out."""
+    casts = (spec.strict_longs, spec.nullable_doubles, spec.lenient_doubles)
+    out = []
+    for c in spec.output_columns(list(columns)):
+        value = q(c)
+        if c in spec.fills:
+            value = f"coalesce({value}, {lit_sql(spec.fills[c])})"
+        cast = _cast_sql(casts, c)
+        if cast:
+            # the cast reads the filled value
+            value = cast.replace(q(c), value)
+        out.append(value if value == q(c) else f"{value} AS {q(c)}")
+    return out
 
 
 def clean(df: DataFrame, spec: CleaningSpec) -> DataFrame:
     """Run one spec over raw rows: window, fills, row rules, drops, casts.
 
-    The output keeps the input's column order minus the dropped columns;
-    columns the spec does not name pass through unchanged.
+    One filter and one projection. The output keeps the input's column order
+    minus the dropped columns; columns the spec does not name pass through
+    unchanged.
     """
-    kept = keep_rows(df, spec)
-    filled = fill_null_labels(kept, spec.fills)
-    typed = apply_schema(
-        filled,
-        strict_longs=spec.strict_longs,
-        nullable_doubles=spec.nullable_doubles,
-        lenient_doubles=spec.lenient_doubles,
-    )
-    return select_columns(typed, spec.output_columns(df.columns))
+    return keep_rows(df, spec).selectExpr(*clean_sql(spec, df.columns))

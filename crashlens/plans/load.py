@@ -73,6 +73,17 @@ def crash_vehicle_join(crashes: DataFrame, vehicles: DataFrame) -> DataFrame:
                             VEHICLE_RENAMES_FOR_CRASH, how="left", skewed="right")
 
 
+def crash_vehicle_pairs(crashes: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Crash-vehicle rows that have a vehicle: the inner part of ``crash_vehicle_join``.
+
+    Only these rows carry a ``vehicle_id`` a person can match, so the
+    person-level numbers need no more. As an inner join it leaves skew to
+    adaptive execution, which splits an oversized partition on either side.
+    """
+    return rename_then_join(crashes, vehicles, "crash_record_id", "crash_record_id",
+                            VEHICLE_RENAMES_FOR_CRASH, how="inner", skewed="none")
+
+
 def person_fact(people: DataFrame, crash_vehicle: DataFrame) -> DataFrame:
     """Every clean person with the crash-vehicle columns of the vehicle it names (61 columns).
 
@@ -134,7 +145,12 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _write_and_read_back(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+def write_and_read_back(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh folder for this run of ``job`` and return the table as read back.
+
+    Reading back cuts the lineage: later steps start from the written files,
+    not from a recomputation, and a lost executor costs a re-read only.
+    """
     path = run_folder(spark, job)
     write_parquet(df, path)
     return spark.read.parquet(path)
@@ -144,27 +160,27 @@ def _write_and_read_back(spark: SparkSession, df: DataFrame, job: str) -> DataFr
 
 def clean_crash_job(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Write the clean crash table; fails if a kept row has a bad integer column."""
-    return _write_and_read_back(spark, Load.read(spark, raw_folder).crashes, "clean_crash")
+    return write_and_read_back(spark, Load.read(spark, raw_folder).crashes, "clean_crash")
 
 
 def clean_vehicle_job(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Write the clean vehicle table; fails if a kept row has a non-numeric ``occupant_cnt``."""
-    return _write_and_read_back(spark, Load.read(spark, raw_folder).vehicles, "clean_vehicle")
+    return write_and_read_back(spark, Load.read(spark, raw_folder).vehicles, "clean_vehicle")
 
 
 def clean_people_job(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Write the clean people table; fails on a non-numeric ``age``."""
-    return _write_and_read_back(spark, Load.read(spark, raw_folder).people, "clean_people")
+    return write_and_read_back(spark, Load.read(spark, raw_folder).people, "clean_people")
 
 
 def crash_vehicle_job(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Write the crash-vehicle table (44 columns)."""
-    return _write_and_read_back(spark, Load.read(spark, raw_folder).crash_vehicle, "crash_vehicle")
+    return write_and_read_back(spark, Load.read(spark, raw_folder).crash_vehicle, "crash_vehicle")
 
 
 def person_fact_job(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Write the 61-column fact table; return its people columns and the six join witnesses."""
-    fact = _write_and_read_back(spark, Load.read(spark, raw_folder).fact, "person_fact")
+    fact = write_and_read_back(spark, Load.read(spark, raw_folder).fact, "person_fact")
     return select_columns(fact, FACT_SUMMARY_COLUMNS)
 
 

@@ -42,7 +42,12 @@ from crashlens.operators.aggregates import (
     sort_by_key,
 )
 from crashlens.operators.cleaning import rename_columns
-from crashlens.plans.load import CLEAN_PEOPLE_COLUMNS, CRASH_VEHICLE_RENAMES_FOR_FACT, Load
+from crashlens.plans.load import (
+    CLEAN_PEOPLE_COLUMNS,
+    CRASH_VEHICLE_RENAMES_FOR_FACT,
+    Load,
+    crash_vehicle_pairs,
+)
 
 PEOPLE = "__people"
 INJURIES = "__injuries"
@@ -82,7 +87,8 @@ class JoinedFact(FactRows):
 
     @classmethod
     def of(cls, load: Load) -> JoinedFact:
-        return cls(load.people, load.crash_vehicle)
+        """From a load; crashes without vehicles are left out, since no person can reach them."""
+        return cls(load.people, crash_vehicle_pairs(load.crashes, load.vehicles))
 
     def weighted(self, columns: Sequence[str]) -> DataFrame:
         columns = _unique(columns)
@@ -108,7 +114,7 @@ def _unique(columns: Sequence[str]) -> list[str]:
 
 def filter_condition(device: Selection = None, lighting: Selection = None) -> Column | None:
     """Both multi-selects ANDed, or ``None`` when neither filters."""
-    conds = [c for c in (multi_select(F.col(DEVICE), device), multi_select(F.col(LIGHTING), lighting))
+    conds = [c for c in (multi_select(DEVICE, device), multi_select(LIGHTING, lighting))
              if c is not None]
     if not conds:
         return None
@@ -188,7 +194,7 @@ DASHBOARD_ORDER = [
 
 
 def _chart_totals(rows: DataFrame, chart: Chart) -> DataFrame:
-    kept = rows.where(F.col(chart.key).isNotNull() & not_in_keep_null(F.col(chart.key), chart.exclude))
+    kept = rows.where(F.col(chart.key).isNotNull() & not_in_keep_null(chart.key, chart.exclude))
     if chart.measure == "people":
         value = F.sum(PEOPLE).cast("bigint").alias("people")
     else:
@@ -237,7 +243,7 @@ def _chart_points(rows: DataFrame, passes: Column, *, filter_heatmaps: bool,
     for name in charts:
         if name in CHARTS:
             c = CHARTS[name]
-            keep = passes & F.col(c.key).isNotNull() & not_in_keep_null(F.col(c.key), c.exclude)
+            keep = passes & F.col(c.key).isNotNull() & not_in_keep_null(c.key, c.exclude)
             points.append(F.when(keep, F.struct(
                 F.lit(name).alias("chart"), F.col(c.key).cast("string").alias("label"),
                 F.lit(None).cast("string").alias("label2"),

@@ -11,17 +11,11 @@ spec.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlens.functions.columns import (
-    lenient_double,
-    not_in_keep_null,
-)
+from crashlens.functions.columns import lenient_double_sql, not_in_keep_null_sql
 
 # Calendar-year window the feed requests: both ends inclusive, compared as timestamps.
 WINDOW_START = "2023-01-01T00:00:00"
@@ -102,12 +96,12 @@ def stored_schema(dataset: str) -> T.StructType:
 class RowRule:
     """A named rule a row must pass to be kept.
 
-    ``keep`` builds the predicate lazily (columns need an active session); a
-    null predicate counts as failing, so the row is dropped.
+    ``keep`` is a Spark SQL predicate; a null result counts as failing, so the
+    row is dropped.
     """
 
     name: str
-    keep: Callable[[], Column]
+    keep: str
 
 
 @dataclass(frozen=True)
@@ -156,7 +150,7 @@ CRASH_SPEC = CleaningSpec(
     ),
     fills={"most_severe_injury": "Unknown", "injuries_total": "0", "street_name": "Unknown"},
     row_rules=(
-        RowRule("null_street_direction", lambda: F.col("street_direction").isNotNull()),
+        RowRule("null_street_direction", "street_direction IS NOT NULL"),
     ),
     strict_longs=(
         "posted_speed_limit", "street_no", "crash_hour", "crash_month", "num_units",
@@ -193,14 +187,14 @@ VEHICLE_SPEC = CleaningSpec(
     row_rules=(
         RowRule(
             "vehicle_year_not_at_most_2024",
-            lambda: lenient_double(F.col("vehicle_year")) <= MAX_VEHICLE_YEAR,
+            f"{lenient_double_sql('vehicle_year')} <= {MAX_VEHICLE_YEAR}",
         ),
         RowRule(
             "excluded_unit_type",
-            lambda: not_in_keep_null(F.col("unit_type"), EXCLUDED_UNIT_TYPES),
+            not_in_keep_null_sql("unit_type", EXCLUDED_UNIT_TYPES),
         ),
-        RowRule("null_unit_type", lambda: F.col("unit_type").isNotNull()),
-        RowRule("null_lic_plate_state", lambda: F.col("lic_plate_state").isNotNull()),
+        RowRule("null_unit_type", "unit_type IS NOT NULL"),
+        RowRule("null_lic_plate_state", "lic_plate_state IS NOT NULL"),
     ),
     strict_longs=("crash_unit_id",),
     nullable_doubles=("vehicle_id", "occupant_cnt"),
