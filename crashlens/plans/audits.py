@@ -381,3 +381,36 @@ SELECT 'person_fact',
   (SELECT COUNT(*) FROM fact)
 """
 
+
+
+def stage_counts(raw: RawTables) -> DataFrame:
+    """Rows at each stage of the load, and the pie chart's daylight injuries, as (stage, value).
+
+    Join stages come from key counts of both sides (``join_coverage``); the
+    daylight figure from the person-level numbers without building the fact.
+    """
+    from crashlens.plans.reports import INJURIES, JoinedFact, LIGHTING
+
+    load = Load(raw)
+    per_dataset = row_counts(raw)
+    parts = [
+        per_dataset.select(F.concat(F.lit(f"{stage}_"), F.col("dataset")).alias("stage"),
+                           F.col(column).alias("value"))
+        .where(F.col("dataset").isin("crash", "vehicle") | F.lit(stage != "clean"))
+        for stage, column in (("raw", "raw_rows"), ("window", "window_rows"), ("clean", "clean_rows"))
+    ]
+    coverage = join_coverage(load)
+    parts.append(coverage.select(
+        F.when(F.col("join_name") == "crash_vehicle", "crash_vehicle_rows").otherwise("fact_rows").alias("stage"),
+        F.col("output_rows").alias("value")))
+    parts.append(coverage.where(F.col("join_name") == "person_fact").select(
+        F.lit("fact_rows_with_crash").alias("stage"),
+        (F.col("output_rows") - F.col("unmatched_left")).alias("value")))
+    daylight = JoinedFact.of(load).weighted([LIGHTING]).where(F.col(LIGHTING) == "DAYLIGHT")
+    parts.append(daylight.agg(F.lit("daylight_injuries").alias("stage"),
+                              F.coalesce(F.sum(INJURIES), F.lit(0)).alias("value")))
+    stage_order = ["raw_crash", "raw_vehicle", "raw_people", "window_crash", "window_vehicle",
+                   "window_people", "clean_crash", "clean_vehicle", "crash_vehicle_rows", "fact_rows",
+                   "fact_rows_with_crash", "daylight_injuries"]
+    out = _union(parts).select("stage", F.col("value").cast("bigint"))
+    return out.where(F.col("stage").isin(stage_order))
