@@ -30,7 +30,7 @@ from crashlens.specs import WINDOW_COLUMN, WINDOW_END, WINDOW_START, CleaningSpe
 
 def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the listed columns, in the listed order."""
-    return df.select(*[F.col(c) for c in columns])
+    return df.selectExpr(*[q(c) for c in columns])
 
 
 def drop_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -28,6 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.functions.columns import q
 from crashlens.operators.cleaning import rename_columns
 
 ROWS_PER_TASK = 1_000_000
@@ -57,8 +58,8 @@ def hot_keys(df: DataFrame, key: str, *, rows_per_task: int = ROWS_PER_TASK,
     )
 
 
-def _null_columns(df: DataFrame) -> list:
-    return [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields]
+def _null_columns(df: DataFrame) -> list[str]:
+    return [f"CAST(NULL AS {f.dataType.simpleString()}) AS {q(f.name)}" for f in df.schema.fields]
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, *,
@@ -77,45 +78,39 @@ def skew_safe_join(left: DataFrame, right: DataFrame, left_key: str, right_key:
     clash = set(left.columns) & set(right.columns)
     if clash:
         raise ValueError(f"columns on both sides of the join: {sorted(clash)}; rename them first")
-    out_cols = [F.col(c) for c in left.columns + right.columns]
+    out_cols = [q(c) for c in left.columns + right.columns]
 
     keyed = left.where(F.col(left_key).isNotNull())
     if skewed == "none":
-        joined = keyed.join(right, F.col(left_key) == F.col(right_key), how).select(*out_cols)
+        joined = keyed.join(right, F.col(left_key) == F.col(right_key), how).selectExpr(*out_cols)
     else:
         source, source_key = (keyed, left_key) if skewed == "left" else (right, right_key)
         hot = F.broadcast(hot_keys(source, source_key, rows_per_task=rows_per_task,
                                    max_hot_keys=max_hot_keys))
         left_t = keyed.join(hot, F.col(left_key) == F.col(_HOT_KEY), "left")
         right_t = right.join(hot, F.col(right_key) == F.col(_HOT_KEY), "left")
-        buckets_l, buckets_r = F.col(_BUCKETS), F.col(_BUCKETS)
-        replicate = F.explode(F.when(F.col(_BUCKETS).isNull(), F.array(F.lit(0)))
-                              .otherwise(F.sequence(F.lit(0), F.col(_BUCKETS) - 1)))
+        def salt(df: DataFrame) -> str:
+            return f"coalesce(pmod(xxhash64({', '.join(q(c) for c in df.columns)}), {_BUCKETS}), 0)"
+        replicate = (f"explode(CASE WHEN {_BUCKETS} IS NULL THEN array(0) "
+                     f"ELSE sequence(0, {_BUCKETS} - 1) END)")
+        hot_flag = f"{_BUCKETS} IS NOT NULL AS {_LHOT}"
         if skewed == "left":
-            row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-            left_t = left_t.select(
-                *left.columns,
-                F.coalesce(F.pmod(row_hash, buckets_l), F.lit(0)).alias(_LSALT),
-                F.col(_BUCKETS).isNotNull().alias(_LHOT),
-            )
-            right_t = right_t.select(*right.columns, replicate.alias(_RSALT))
+            left_t = left_t.selectExpr(*map(q, left.columns), f"{salt(left)} AS {_LSALT}", hot_flag)
+            right_t = right_t.selectExpr(*map(q, right.columns), f"{replicate} AS {_RSALT}")
         else:
-            row_hash = F.xxhash64(*[F.col(c) for c in right.columns])
-            left_t = left_t.select(*left.columns, replicate.alias(_LSALT),
-                                   F.col(_BUCKETS).isNotNull().alias(_LHOT))
-            right_t = right_t.select(*right.columns,
-                                     F.coalesce(F.pmod(row_hash, buckets_r), F.lit(0)).alias(_RSALT))
+            left_t = left_t.selectExpr(*map(q, left.columns), f"{replicate} AS {_LSALT}", hot_flag)
+            right_t = right_t.selectExpr(*map(q, right.columns), f"{salt(right)} AS {_RSALT}")
         cond = (F.col(left_key) == F.col(right_key)) & (F.col(_LSALT) == F.col(_RSALT))
         joined = left_t.join(right_t, cond, how)
         if skewed == "right" and how == "left":
             # A hot key always exists on the right, so every replica of a left row
             # that found no partner in its bucket is an artefact of the salting.
             joined = joined.where(~(F.col(_LHOT) & F.col(_RSALT).isNull()))
-        joined = joined.select(*out_cols)
+        joined = joined.selectExpr(*out_cols)
 
     if how == "inner":
         return joined
-    unmatched = left.where(F.col(left_key).isNull()).select(*left.columns, *_null_columns(right))
+    unmatched = left.where(F.col(left_key).isNull()).selectExpr(*map(q, left.columns), *_null_columns(right))
     return joined.unionByName(unmatched)
 
 

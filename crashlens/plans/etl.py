@@ -16,6 +16,7 @@ next step uses it, so:
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,21 +61,33 @@ def _store(spark: SparkSession, df: DataFrame, out: LoadOutput, table: str) -> D
     return out.read(spark, table)
 
 
+def _store_all(spark: SparkSession, out: LoadOutput, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write independent tables as concurrent Spark jobs; return them as read back."""
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(_store, spark, df, out, name) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def run_load(spark: SparkSession, raw_folder: str, out_folder: str) -> LoadOutput:
     """Land, clean and join the raw datasets in ``raw_folder``; store all tables under ``out_folder``.
 
-    Fails if a kept row breaks a strict integer cast (the clean tables are
-    written in full, so every row is checked).
+    The three landings, then the three clean tables, are independent and are
+    written as concurrent jobs, so their tasks share the cluster instead of
+    queueing behind each other's job overheads. Fails if a kept row breaks a
+    strict integer cast (the clean tables are written in full, so every row
+    is checked).
     """
     out = LoadOutput(out_folder)
     raw = RawTables.read(spark, raw_folder)
-    landed = {
-        dataset: _store(spark, df, out, f"landing/{name}")
-        for (dataset, df), name in zip(raw.by_dataset().items(), ("crashes", "crash_units", "crash_people"))
-    }
-    crashes = _store(spark, clean_crash(landed["crash"]), out, "clean_crash")
-    vehicles = _store(spark, clean_vehicle(landed["vehicle"]), out, "clean_vehicle")
-    people = _store(spark, clean_people(landed["people"]), out, "clean_people")
+    landed = _store_all(spark, out, {
+        "landing/crashes": raw.crashes, "landing/crash_units": raw.units, "landing/crash_people": raw.people,
+    })
+    clean = _store_all(spark, out, {
+        "clean_crash": clean_crash(landed["landing/crashes"]),
+        "clean_vehicle": clean_vehicle(landed["landing/crash_units"]),
+        "clean_people": clean_people(landed["landing/crash_people"]),
+    })
+    crashes, vehicles, people = clean["clean_crash"], clean["clean_vehicle"], clean["clean_people"]
     crash_vehicle = _store(spark, crash_vehicle_join(crashes, vehicles), out, "crash_vehicle")
     _store(spark, person_fact(people, crash_vehicle), out, "person_fact")
     return out
