@@ -112,7 +112,11 @@ def multi_select_sql(name: str, values: Iterable[str | None] | None) -> str | No
     terms = [f"{q(name)} IN ({', '.join(lit_sql(v) for v in present)})"] if present else []
     if any(v is None for v in values):
         terms.append(f"{q(name)} IS NULL")
-    return f"coalesce({' OR '.join(terms)}, false)"
+    if not terms:
+        return "false"
+    # no coalesce: a null result already fails a filter, and the bare IN / IS NULL
+    # terms can be pushed into the Parquet scan
+    return "(" + " OR ".join(terms) + ")"
 
 
 def multi_select(name: str, values: Iterable[str | None] | None) -> Column | None:

@@ -33,7 +33,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.functions.columns import multi_select, not_in_keep_null
+from crashlens.functions.columns import lit_sql, multi_select, multi_select_sql, not_in_keep_null, not_in_keep_null_sql, q
 from crashlens.operators.aggregates import (
     crosstab_counts,
     crosstab_extent,
@@ -236,56 +236,58 @@ def heatmap_extents(source: FactRows) -> DataFrame:
 POINT_SCHEMA = "chart string, label string, label2 string, value bigint, share double"
 
 
-def _chart_points(rows: DataFrame, passes: Column, *, filter_heatmaps: bool,
-                  charts: Sequence[str]) -> Column:
-    """Array of (chart, label, label2, people, injuries) points a weighted row adds to."""
+def _chart_points(passes: str, *, filter_heatmaps: bool, charts: Sequence[str]) -> str:
+    """SQL array of the (chart, label, label2, people, injuries) points a weighted row adds to.
+
+    Points a row does not count in are null and filtered out; ``passes`` is
+    the filter predicate (SQL text).
+    """
     points = []
     for name in charts:
         if name in CHARTS:
             c = CHARTS[name]
-            keep = passes & F.col(c.key).isNotNull() & not_in_keep_null(c.key, c.exclude)
-            points.append(F.when(keep, F.struct(
-                F.lit(name).alias("chart"), F.col(c.key).cast("string").alias("label"),
-                F.lit(None).cast("string").alias("label2"),
-                F.col(PEOPLE).alias("people"), F.col(INJURIES).alias("injuries"))))
+            keep = f"({passes}) AND {q(c.key)} IS NOT NULL AND {not_in_keep_null_sql(c.key, c.exclude)}"
+            label, label2 = f"CAST({q(c.key)} AS STRING)", "CAST(NULL AS STRING)"
         else:
             h = HEATMAPS[name]
-            keep = F.col(h.row).isNotNull() & F.col(h.col).isNotNull()
+            keep = f"{q(h.row)} IS NOT NULL AND {q(h.col)} IS NOT NULL"
             if filter_heatmaps:
-                keep = keep & passes
-            points.append(F.when(keep, F.struct(
-                F.lit(name).alias("chart"), F.col(h.row).cast("string").alias("label"),
-                F.col(h.col).cast("string").alias("label2"),
-                F.col(PEOPLE).alias("people"), F.col(INJURIES).alias("injuries"))))
-    return F.filter(F.array(*points), lambda p: p.isNotNull())
+                keep = f"{keep} AND ({passes})"
+            label, label2 = f"CAST({q(h.row)} AS STRING)", f"CAST({q(h.col)} AS STRING)"
+        points.append(f"CASE WHEN {keep} THEN named_struct('chart', {lit_sql(name)}, 'label', {label}, "
+                      f"'label2', {label2}, 'people', {PEOPLE}, 'injuries', {INJURIES}) END")
+    return f"filter(array({', '.join(points)}), p -> p IS NOT NULL)"
 
 
 def _point_values(agg: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Turn summed points into chart values; zero-fill heatmaps; add the pie's shares."""
-    value = F.when(F.col("chart").isin(*[n for n, c in CHARTS.items() if c.measure == "injuries"]),
-                   F.coalesce(F.col("injuries"), F.lit(0))).otherwise(F.col("people"))
-    flat = agg.select(*group, "chart", "label", "label2", value.cast("bigint").alias("value"))
-    charts = flat.where(~F.col("chart").isin(*HEATMAPS))
-    share_chart = [n for n, c in CHARTS.items() if c.share]
-    total = F.sum("value").over(Window.partitionBy(*group, "chart"))
-    charts = charts.withColumn("share", F.when(
-        F.col("chart").isin(*share_chart), F.try_divide(F.col("value").cast("double"), total.cast("double"))
-    ).cast("double"))
-    cells = flat.where(F.col("chart").isin(*HEATMAPS))
-    # zero-fill each heatmap over the labels it observed
-    matrix_key = F.concat_ws("\u0000", *[F.col(g).cast("string") for g in group], F.col("chart")) \
-        if group else F.col("chart")
-    cells = cells.withColumn("__matrix", matrix_key)
-    all_cols = F.array_sort(F.collect_set("label2").over(Window.partitionBy("__matrix")))
-    per_row = cells.select("*", all_cols.alias("__all")).groupBy(*group, "chart", "__matrix", "label").agg(
-        F.map_from_entries(F.collect_list(F.struct("label2", "value"))).alias("__cells"),
-        F.first("__all").alias("__all"),
+    """Turn summed points into chart values in one pipeline: heatmaps zero-filled, the pie's shares.
+
+    Every step after the point aggregation works on aggregated points only
+    (one row per chart label), and the chart and heatmap rows flow through
+    the same plan, so the aggregation runs once.
+    """
+    injury_charts = ", ".join(lit_sql(n) for n, c in CHARTS.items() if c.measure == "injuries")
+    share_charts = ", ".join(lit_sql(n) for n, c in CHARTS.items() if c.share)
+    by_chart = ", ".join([*(q(g) for g in group), "chart"])
+    valued = agg.selectExpr(
+        *map(q, group), "chart", "label", "label2",
+        f"CAST(CASE WHEN chart IN ({injury_charts}) THEN coalesce(injuries, 0) ELSE people END AS BIGINT) AS value")
+    framed = valued.selectExpr(
+        "*",
+        f"array_sort(collect_set(label2) OVER (PARTITION BY {by_chart})) AS __cols",
+        f"sum(value) OVER (PARTITION BY {by_chart}) AS __total")
+    per_label = framed.groupBy(*group, "chart", "label").agg(
+        F.expr("map_from_entries(collect_list(CASE WHEN label2 IS NOT NULL THEN struct(label2, value) END))")
+        .alias("__cells"),
+        F.first("value").alias("__value"), F.first("__cols").alias("__cols"), F.first("__total").alias("__total"))
+    return per_label.selectExpr(
+        *map(q, group), "chart", "label",
+        "inline(CASE WHEN size(__cols) = 0 THEN array(named_struct('label2', CAST(NULL AS STRING), "
+        "'value', __value)) ELSE transform(__cols, c -> named_struct('label2', c, "
+        "'value', CAST(coalesce(__cells[c], 0) AS BIGINT))) END)",
+        f"CASE WHEN chart IN ({share_charts}) THEN try_divide(CAST(__value AS DOUBLE), "
+        "CAST(__total AS DOUBLE)) END AS share",
     )
-    filled = per_row.select(*group, "chart", "label", F.inline(F.transform(
-        "__all", lambda c: F.struct(c.alias("label2"),
-                                    F.coalesce(F.col("__cells")[c], F.lit(0)).cast("bigint").alias("value"))
-    ))).withColumn("share", F.lit(None).cast("double"))
-    return charts.unionByName(filled)
 
 
 ALL_KEYS = _unique([*(c.key for c in CHARTS.values()), *(k for h in HEATMAPS.values() for k in (h.row, h.col))])
@@ -298,11 +300,10 @@ def dashboard_refresh(source: FactRows, device: Selection = None,
     Each weighted fact row contributes one point per chart it counts in; one
     hash aggregate sums the points of all 13 charts at once.
     """
-    cond = filter_condition(device, lighting)
+    conds = [c for c in (multi_select_sql(DEVICE, device), multi_select_sql(LIGHTING, lighting)) if c]
+    passes = " AND ".join(conds) if conds else "true"
     rows = source.weighted([*ALL_KEYS, DEVICE, LIGHTING])
-    passes = cond if cond is not None else F.lit(True)
-    points = rows.select(F.inline(_chart_points(rows, passes, filter_heatmaps=False,
-                                                charts=DASHBOARD_ORDER)))
+    points = rows.selectExpr(f"inline({_chart_points(passes, filter_heatmaps=False, charts=DASHBOARD_ORDER)})")
     agg = points.groupBy("chart", "label", "label2").agg(
         F.sum("people").alias("people"), F.sum("injuries").alias("injuries"))
     return _point_values(agg, []).select("chart", "label", "label2", "value", "share")
@@ -351,8 +352,8 @@ def filtered_report_bundle(source: FactRows, selections: DataFrame) -> DataFrame
     nothing is paired by a cross join.
     """
     rows = source.weighted([*ALL_KEYS, DEVICE, LIGHTING])
-    pts = rows.select(DEVICE, LIGHTING, F.inline(_chart_points(rows, F.lit(True), filter_heatmaps=False,
-                                                               charts=FILTERABLE)))
+    pts = rows.selectExpr(DEVICE, LIGHTING,
+                          f"inline({_chart_points('true', filter_heatmaps=False, charts=FILTERABLE)})")
     partial = pts.groupBy(DEVICE, LIGHTING, "chart", "label", "label2").agg(
         F.sum("people").alias("people"), F.sum("injuries").alias("injuries"))
     by_device = _match_axis(partial, _selection_side(selections, "device_conditions", DEVICE), DEVICE)
