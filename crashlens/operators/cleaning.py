@@ -118,14 +118,14 @@ def apply_schema(df: DataFrame, *, strict_longs: Sequence[str] = (),
 
 
 def limit_rows(df: DataFrame, n: int | None, order_by: Sequence[str]) -> DataFrame:
-    """Keep the first ``n`` rows of a total order, or all rows when ``n`` is None.
+    """Keep the first ``n`` rows of a total order (nulls first), or all rows when ``n`` is None.
 
-    Spark plans ``orderBy().limit()`` as a top-k per partition followed by a
-    merge of at most ``n`` rows per partition.
+    Large caps avoid a single merge task (see ``crashlens.operators.ordering``).
     """
     if n is None:
         return df
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
+    from crashlens.operators.ordering import first_rows
+    return first_rows(df, n, list(order_by))
 
 
 def keep_sql(spec: CleaningSpec) -> str:

@@ -1,7 +1,7 @@
 """The end-to-end load and the jobs that store or export the fact.
 
 ``run_load`` reads the three raw datasets with their declared schemas, lands
-raw copies, cleans them, joins them and stores every table under one output
+raw copies with every attribute as text (as the feed delivers them), cleans them, joins them and stores every table under one output
 folder. Every table is written in ``overwrite`` mode and read back before the
 next step uses it, so:
 
@@ -78,7 +78,7 @@ def run_load(spark: SparkSession, raw_folder: str, out_folder: str) -> LoadOutpu
     is checked).
     """
     out = LoadOutput(out_folder)
-    raw = RawTables.read(spark, raw_folder)
+    raw = RawTables.read(spark, raw_folder).as_text()
     landed = _store_all(spark, out, {
         "landing/crashes": raw.crashes, "landing/crash_units": raw.units, "landing/crash_people": raw.people,
     })

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 from crashlens.operators.cleaning import filter_date_range
+from crashlens.operators.ordering import first_rows
 from crashlens.plans.load import WINDOW_SQL
 from crashlens.sources.tables import read_raw
 from crashlens.specs import CRASH_COLUMNS, RECORD_KEYS
@@ -21,14 +20,15 @@ def year_window(df: DataFrame) -> DataFrame:
 def capped(df: DataFrame, key: str, cap: int | None = FEED_ROW_CAP) -> DataFrame:
     """The first ``cap`` rows of the window in a fixed total order: ``key``, then every other column.
 
-    Text orders by code point with nulls first. Spark plans the order and
-    limit as a per-partition top-``cap`` and one merge of those candidates.
+    Text orders by code point with nulls first. Whole key-prefix groups
+    before the cap are taken by a filter and only the group holding the last
+    row is sorted, so no single task merges every partition's candidates.
     """
     rows = year_window(df)
     order = [key] + [c for c in df.columns if c != key]
     if cap is None:
         return rows
-    return rows.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(cap)
+    return first_rows(rows, cap, order)
 
 
 def crash_year_window(spark: SparkSession, raw_folder: str) -> DataFrame:

@@ -47,3 +47,10 @@ class RawTables:
 
     def by_dataset(self) -> dict[str, DataFrame]:
         return {"crash": self.crashes, "vehicle": self.units, "people": self.people}
+
+    def as_text(self) -> RawTables:
+        """Every attribute as text, as the feed delivers it (stored integer ids become decimal text)."""
+        def text(df: DataFrame) -> DataFrame:
+            return df.selectExpr(*[f"CAST(`{c}` AS STRING) AS `{c}`" if t != "string" else f"`{c}`"
+                                   for c, t in df.dtypes])
+        return RawTables(text(self.crashes), text(self.units), text(self.people))

@@ -109,3 +109,17 @@ def test_limit_rows_orders_nulls_first(spark):
     df = spark.createDataFrame([("b", 1), (None, 2), ("a", 3), ("a", 0)], "k string, v int")
     assert [tuple(r) for r in C.limit_rows(df, 3, ["k", "v"]).collect()] == [(None, 2), ("a", 0), ("a", 3)]
     assert C.limit_rows(df, None, ["k"]).count() == 4
+
+
+@pytest.mark.parametrize("n", [1, 7, 40, 95, 150, 400])
+def test_first_rows_equals_order_and_limit(spark, n):
+    from crashlens.operators.ordering import first_rows
+    # keys: hex-like text with shared prefixes, repeats, short keys and nulls
+    df = spark.range(0, 300).selectExpr(
+        "CASE WHEN id % 29 = 0 THEN NULL WHEN id % 31 = 0 THEN 'a' "
+        "ELSE substr(sha2(CAST(id % 120 AS STRING), 256), 1, 1 + CAST(id % 7 AS INT)) END AS k",
+        "id % 5 AS v", "id")
+    order = ["k", "v", "id"]
+    expected = rows_of(df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n))
+    got = first_rows(df, n, order, direct_limit=3, prefix_step=1)
+    assert rows_of(got) == expected
