@@ -14,6 +14,26 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Session settings the jobs are designed for. Adaptive execution coalesces the
+# many small shuffle partitions of aggregated data, turns joins whose side
+# proves small at run time into broadcasts, and splits oversized join
+# partitions; the advisory size keeps partitions well inside executor memory.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_recommended(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Add the recommended settings to a session builder; settings given after this call win."""
+    return builder.config(map=RECOMMENDED_CONF)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 

@@ -140,7 +140,9 @@ def _chart_stream(spark: SparkSession, source: str, crash_vehicle: DataFrame, pl
                   key: str, measure: str, **kwargs) -> DataFrame:
     people = clean(raw_stream(spark, source, "people", **kwargs), PEOPLE_SPEC)
     person_key = key in people.columns
-    weights = _person_weights(crash_vehicle, [] if person_key else [key])
+    # aggregated once and stored, so no micro-batch recomputes the static side
+    weights = write_and_read_back(spark, _person_weights(crash_vehicle, [] if person_key else [key]),
+                                  "chart_weights")
     joined = people.join(weights, F.col("vehicle_id") == F.col("__vid"), "left")
     rows = joined.where(F.col(key).isNotNull())
     value = (F.sum(F.coalesce(F.col("__m"), F.lit(1))) if measure == "people"
