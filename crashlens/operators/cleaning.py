@@ -99,6 +99,13 @@ def _cast_sql(spec_like, column: str) -> str | None:
     return None
 
 
+def fill_null_zero(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace nulls with zero in text or numeric columns (text gets '0', so a later integer cast reads it)."""
+    types = dict(df.dtypes)
+    return df.withColumns({c: F.expr(f"coalesce({q(c)}, {lit_sql('0') if types[c] == 'string' else '0'})")
+                           for c in columns})
+
+
 def apply_schema(df: DataFrame, *, strict_longs: Sequence[str] = (),
                  nullable_doubles: Sequence[str] = (),
                  lenient_doubles: Sequence[str] = ()) -> DataFrame:

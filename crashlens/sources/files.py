@@ -19,9 +19,13 @@ def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
-def raw_append(df: DataFrame, path: str) -> None:
-    """Append every row to a landing folder as it is delivered: no dedup, no cleaning."""
-    df.write.mode("append").parquet(path)
+def raw_append(df: DataFrame, path: str, mode: str = "append") -> None:
+    """Land every row as delivered: no dedup, no cleaning.
+
+    The default ``append`` adds to what earlier loads landed, so landing the
+    same delivery twice doubles its rows; ``overwrite`` replaces the landing.
+    """
+    df.write.mode(mode).parquet(path)
 
 
 def raw_landing_scan(spark: SparkSession, path: str) -> DataFrame:

@@ -123,3 +123,31 @@ def test_first_rows_equals_order_and_limit(spark, n):
     expected = rows_of(df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n))
     got = first_rows(df, n, order, direct_limit=3, prefix_step=1)
     assert rows_of(got) == expected
+
+
+def test_fill_null_zero(spark):
+    df = spark.createDataFrame([(None, None), ("3", 4)], "t string, n int")
+    assert [tuple(r) for r in C.fill_null_zero(df, ["t", "n"]).collect()] == [("0", 0), ("3", 4)]
+
+
+def test_table_copy_and_drop(spark, tmp_path):
+    from crashlens.sources.catalog import create_database, drop_if_exists, table_copy
+    create_database(spark, "t_copy", str(tmp_path / "db"))
+    spark.createDataFrame([(1, "a"), (2, None)], "x int, y string").write.saveAsTable("t_copy.src")
+    table_copy(spark, "t_copy.src", "t_copy.dst")
+    table_copy(spark, "t_copy.src", "t_copy.dst")
+    assert rows_of(spark.table("t_copy.dst")) == rows_of(spark.table("t_copy.src"))
+    drop_if_exists(spark, "t_copy.dst")
+    drop_if_exists(spark, "t_copy.dst")
+    assert not spark.catalog.tableExists("t_copy.dst")
+
+
+def test_raw_append_modes(spark, tmp_path):
+    from crashlens.sources.files import raw_append, raw_landing_scan
+    df = spark.createDataFrame([("a",)], "k string")
+    path = str(tmp_path / "land")
+    raw_append(df, path)
+    raw_append(df, path)
+    assert raw_landing_scan(spark, path).count() == 2
+    raw_append(df, path, mode="overwrite")
+    assert raw_landing_scan(spark, path).count() == 1
