@@ -132,3 +132,19 @@ def test_monthly_export_reads_back_as_fact(spark, sf0001, tmp_path):
     back = spark.read.schema(fact.schema).parquet(path).select(*fact.columns)
     assert rows_of(back) == rows_of(fact)
     assert any(d.startswith("crash_month=__HIVE_DEFAULT_PARTITION__") for d in os.listdir(path))
+
+
+def test_jdbc_query_and_partitioned_read(spark):
+    from crashlens.plans.ingest import embedded_database_url
+    from crashlens.sources.jdbc import jdbc_query, jdbc_replace, jdbc_table
+    url = embedded_database_url()
+    df = spark.createDataFrame([(i, f"v{i % 3}" if i % 4 else None) for i in range(40)] + [(None, "n")],
+                               "id bigint, v string")
+    jdbc_replace(df, url, "t_query", max_connections=2)
+    jdbc_replace(df, url, "t_query")
+    back = jdbc_table(spark, url, "t_query", partition_column="id", lower_bound=0, upper_bound=40,
+                      num_partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert rows_of(back) == rows_of(df)
+    picked = jdbc_query(spark, url, 'SELECT "id", "v" FROM t_query WHERE "id" < 10')
+    assert rows_of(picked) == rows_of(df.where("id < 10"))
