@@ -68,14 +68,28 @@ def _store_all(spark: SparkSession, out: LoadOutput, tables: dict[str, DataFrame
         return {name: f.result() for name, f in futures.items()}
 
 
-def run_load(spark: SparkSession, raw_folder: str, out_folder: str) -> LoadOutput:
+def register_tables(spark: SparkSession, out: LoadOutput, database: str) -> None:
+    """Make every stored table of a load a catalog table of ``database`` (replacing earlier entries).
+
+    The catalog entries point at the stored files; nothing is copied.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for table in LOAD_TABLES:
+        name = f"`{database}`.`{table.replace('/', '_')}`"
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{out.path(table)}'")
+
+
+def run_load(spark: SparkSession, raw_folder: str, out_folder: str, database: str | None = None) -> LoadOutput:
     """Land, clean and join the raw datasets in ``raw_folder``; store all tables under ``out_folder``.
 
     The three landings, then the three clean tables, are independent and are
     written as concurrent jobs, so their tasks share the cluster instead of
     queueing behind each other's job overheads. Fails if a kept row breaks a
     strict integer cast (the clean tables are written in full, so every row
-    is checked).
+    is checked). With ``database``, the stored tables are also registered as
+    catalog tables of that database. No temporary tables are created: the
+    renames the joins need happen inside the plans.
     """
     out = LoadOutput(out_folder)
     raw = RawTables.read(spark, raw_folder).as_text()
@@ -90,6 +104,8 @@ def run_load(spark: SparkSession, raw_folder: str, out_folder: str) -> LoadOutpu
     crashes, vehicles, people = clean["clean_crash"], clean["clean_vehicle"], clean["clean_people"]
     crash_vehicle = _store(spark, crash_vehicle_join(crashes, vehicles), out, "crash_vehicle")
     _store(spark, person_fact(people, crash_vehicle), out, "person_fact")
+    if database is not None:
+        register_tables(spark, out, database)
     return out
 
 

@@ -148,3 +148,12 @@ def test_jdbc_query_and_partitioned_read(spark):
     assert rows_of(back) == rows_of(df)
     picked = jdbc_query(spark, url, 'SELECT "id", "v" FROM t_query WHERE "id" < 10')
     assert rows_of(picked) == rows_of(df.where("id < 10"))
+
+
+def test_load_registers_catalog_tables(spark, sf0001, tmp_path):
+    out = E.run_load(spark, sf0001, str(tmp_path / "load"), database="t_load")
+    assert spark.table("t_load.person_fact").count() == out.read(spark, "person_fact").count()
+    assert spark.table("t_load.landing_crashes").count() == read_table(spark, sf0001, "crashes").count()
+    assert dict(spark.table("t_load.landing_crash_units").dtypes)["vehicle_id"] == "string"
+    E.run_load(spark, sf0001, str(tmp_path / "load"), database="t_load")
+    assert spark.table("t_load.clean_people").count() == Load.read(spark, sf0001).people.count()
