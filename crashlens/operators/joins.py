@@ -58,6 +58,16 @@ def hot_keys(df: DataFrame, key: str, *, rows_per_task: int = ROWS_PER_TASK,
     )
 
 
+def skew_side_for(stored: DataFrame, side: str, *, rows_per_task: int = ROWS_PER_TASK) -> str:
+    """``side`` if the stored table could hold a hot key at all, else ``"none"``.
+
+    A key is hot only when it has more than ``rows_per_task`` rows, which a
+    table with no more rows cannot have. Meant for tables read from files,
+    where Spark counts rows from the file footers without reading the data.
+    """
+    return side if stored.count() > rows_per_task else "none"
+
+
 def _null_columns(df: DataFrame) -> list[str]:
     return [f"CAST(NULL AS {f.dataType.simpleString()}) AS {q(f.name)}" for f in df.schema.fields]
 

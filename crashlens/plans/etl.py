@@ -33,6 +33,7 @@ from crashlens.plans.load import (
     crash_vehicle_join,
     person_fact,
 )
+from crashlens.operators.joins import skew_side_for
 from crashlens.session import run_folder
 from crashlens.sources.catalog import create_database, create_if_absent
 from crashlens.sources.files import parquet_scan, parquet_sink
@@ -102,8 +103,10 @@ def run_load(spark: SparkSession, raw_folder: str, out_folder: str, database: st
         "clean_people": clean_people(landed["landing/crash_people"]),
     })
     crashes, vehicles, people = clean["clean_crash"], clean["clean_vehicle"], clean["clean_people"]
-    crash_vehicle = _store(spark, crash_vehicle_join(crashes, vehicles), out, "crash_vehicle")
-    _store(spark, person_fact(people, crash_vehicle), out, "person_fact")
+    # joins look for hot keys only where a stored side is large enough to have one
+    crash_vehicle = _store(spark, crash_vehicle_join(crashes, vehicles, skew_side_for(vehicles, "right")),
+                           out, "crash_vehicle")
+    _store(spark, person_fact(people, crash_vehicle, skew_side_for(people, "left")), out, "person_fact")
     if database is not None:
         register_tables(spark, out, database)
     return out

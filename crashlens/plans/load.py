@@ -63,14 +63,14 @@ def clean_people(people: DataFrame) -> DataFrame:
     return clean(people, PEOPLE_SPEC)
 
 
-def crash_vehicle_join(crashes: DataFrame, vehicles: DataFrame) -> DataFrame:
+def crash_vehicle_join(crashes: DataFrame, vehicles: DataFrame, skewed: str = "right") -> DataFrame:
     """One row per clean crash and clean vehicle of it; crashes without vehicles stay.
 
     Many vehicles can share one crash, so hot crash ids are spread on the
     vehicle side.
     """
     return rename_then_join(crashes, vehicles, "crash_record_id", "crash_record_id",
-                            VEHICLE_RENAMES_FOR_CRASH, how="left", skewed="right")
+                            VEHICLE_RENAMES_FOR_CRASH, how="left", skewed=skewed)
 
 
 def crash_vehicle_pairs(crashes: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def crash_vehicle_pairs(crashes: DataFrame, vehicles: DataFrame) -> DataFrame:
                             VEHICLE_RENAMES_FOR_CRASH, how="inner", skewed="none")
 
 
-def person_fact(people: DataFrame, crash_vehicle: DataFrame) -> DataFrame:
+def person_fact(people: DataFrame, crash_vehicle: DataFrame, skewed: str = "left") -> DataFrame:
     """Every clean person with the crash-vehicle columns of the vehicle it names (61 columns).
 
     One fleet vehicle can carry a large share of all persons, and many
@@ -92,7 +92,7 @@ def person_fact(people: DataFrame, crash_vehicle: DataFrame) -> DataFrame:
     skip the shuffle.
     """
     return rename_then_join(people, crash_vehicle, "vehicle_id", "vehicle_id",
-                            CRASH_VEHICLE_RENAMES_FOR_FACT, how="left", skewed="left")
+                            CRASH_VEHICLE_RENAMES_FOR_FACT, how="left", skewed=skewed)
 
 
 def people_vehicle_join(people: DataFrame, vehicles: DataFrame) -> DataFrame:
