@@ -8,6 +8,7 @@ and computes one chart (or all of them) from the joined person-level numbers.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.plans.load import FACT_CTES_SQL, Load
 from crashlens.plans import reports as R
@@ -319,3 +320,30 @@ SELECT crash_record_id_cv AS crash_record_id, CAST(COUNT(*) AS BIGINT) AS people
        CAST(COALESCE(SUM(injuries_total), 0) AS BIGINT) AS injuries_summed
 FROM fact WHERE crash_record_id_cv IS NOT NULL GROUP BY crash_record_id_cv
 """
+
+
+def refresh_from_stored_fact(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Run the load into a fresh folder, then compute every chart from its stored fact table.
+
+    This is how a dashboard is served: the load runs once, and each refresh
+    reads only the fact's chart columns from the stored files.
+    """
+    from crashlens.plans.etl import run_load
+    from crashlens.session import run_folder
+    out = run_load(spark, raw_folder, run_folder(spark, "load"))
+    return R.dashboard_refresh(R.StoredFact(out.read(spark, "person_fact")))
+
+
+def persons_by_type_and_injury(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Persons in the fact per person type and injury classification (null labels kept as groups)."""
+    source = _source(spark, raw_folder)
+    rows = source.weighted(["person_type", "injury_classification"])
+    return rows.groupBy("person_type", "injury_classification").agg(
+        F.sum(R.PEOPLE).cast("bigint").alias("people"))
+
+
+PERSONS_BY_TYPE_AND_INJURY_SQL = f"""
+WITH {FACT_CTES_SQL}
+SELECT person_type, injury_classification, CAST(COUNT(*) AS BIGINT) AS people
+FROM fact GROUP BY person_type, injury_classification
+"""

@@ -29,6 +29,8 @@ CASES = [
     (D.totals_by_filter_pair, D.INJURY_TOTALS_BY_FILTER_PAIR_SQL),
     (D.filter_choices, D.FILTER_VALUES_SQL),
     (D.crash_fanout, D.FACT_FANOUT_BY_CRASH_SQL),
+    (D.refresh_from_stored_fact, D.DASHBOARD_REFRESH_SQL),
+    (D.persons_by_type_and_injury, D.PERSONS_BY_TYPE_AND_INJURY_SQL),
 ]
 
 
