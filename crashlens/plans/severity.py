@@ -76,3 +76,40 @@ def score_crashes(features: DataFrame) -> DataFrame:
 def injury_severity(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Every clean crash with its actual and predicted most severe injury."""
     return score_crashes(crash_features(Load.read(spark, raw_folder)))
+
+
+def evaluate(scored: DataFrame) -> DataFrame:
+    """Held-out quality of the model as (metric, label, value) rows.
+
+    ``accuracy`` and ``majority_baseline`` (the share of held-out crashes
+    whose label is the training set's most common one) carry no label;
+    ``precision`` and ``recall`` come per label. All counts are aggregations
+    over the scored crashes; the single majority label joins by equality.
+    """
+    held = scored.where(F.col("split") == "held_out")
+    majority = (scored.where(F.col("split") == "train").groupBy("actual").count()
+                .orderBy(F.desc("count"), F.asc("actual")).limit(1)
+                .select(F.col("actual").alias("__majority")))
+    overall = held.join(F.broadcast(majority), F.col("actual") == F.col("__majority"), "left").agg(
+        F.avg((F.col("actual") == F.col("predicted")).cast("double")).alias("accuracy"),
+        F.avg(F.col("__majority").isNotNull().cast("double")).alias("majority_baseline"))
+    by_actual = held.groupBy(F.col("actual").alias("label")).agg(
+        F.count(F.lit(1)).alias("__actual"),
+        F.count_if(F.col("actual") == F.col("predicted")).alias("__correct"))
+    by_predicted = held.groupBy(F.col("predicted").alias("label")).agg(F.count(F.lit(1)).alias("__predicted"))
+    per_label = by_actual.join(by_predicted, "label", "full_outer").select(
+        "label",
+        F.try_divide(F.coalesce(F.col("__correct"), F.lit(0)).cast("double"),
+                     F.col("__predicted").cast("double")).alias("precision"),
+        F.try_divide(F.coalesce(F.col("__correct"), F.lit(0)).cast("double"),
+                     F.col("__actual").cast("double")).alias("recall"))
+    return overall.selectExpr(
+        "stack(2, 'accuracy', CAST(NULL AS STRING), accuracy, "
+        "'majority_baseline', CAST(NULL AS STRING), majority_baseline) AS (metric, label, value)"
+    ).unionByName(per_label.selectExpr(
+        "stack(2, 'precision', label, precision, 'recall', label, recall) AS (metric, label, value)"))
+
+
+def injury_severity_quality(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Train the severity model and report its held-out accuracy, baseline, precision and recall."""
+    return evaluate(injury_severity(spark, raw_folder))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from crashlens.plans import hotspots as H
@@ -53,3 +54,21 @@ def test_severity_model_beats_majority_on_held_out(spark, sf001):
     accuracy = sum(r.actual == r.predicted for r in held) / len(held)
     assert accuracy >= baseline - 0.02
     assert scored.count() == Load.read(spark, sf001).crashes.select("crash_record_id").distinct().count()
+
+
+def test_severity_evaluation_matches_brute_force(spark, sf0001):
+    scored = S.injury_severity(spark, sf0001)
+    rows = scored.collect()
+    metrics = {(r.metric, r.label): r.value for r in S.evaluate(spark.createDataFrame(rows, scored.schema)).collect()}
+    held = [r for r in rows if r.split == "held_out"]
+    train = [r for r in rows if r.split == "train"]
+    counts = Counter(r.actual for r in train)
+    majority = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[0][0]
+    assert metrics[("accuracy", None)] == pytest.approx(sum(r.actual == r.predicted for r in held) / len(held))
+    assert metrics[("majority_baseline", None)] == pytest.approx(sum(r.actual == majority for r in held) / len(held))
+    for label in {r.actual for r in held} | {r.predicted for r in held}:
+        correct = sum(r.actual == r.predicted == label for r in held)
+        predicted = sum(r.predicted == label for r in held)
+        actual = sum(r.actual == label for r in held)
+        assert metrics[("precision", label)] == (pytest.approx(correct / predicted) if predicted else None)
+        assert metrics[("recall", label)] == (pytest.approx(correct / actual) if actual else None)
