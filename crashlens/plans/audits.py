@@ -266,7 +266,7 @@ def cast_violations_job(spark: SparkSession, raw_folder: str) -> DataFrame:
                                 "cast_quarantine")
 
 
-# ---- reference SQL (DuckDB dialect) over the raw tables, used by the tests ----
+# ---- expected-result SQL (DuckDB dialect) over the raw tables, used by the tests ----
 
 _WINDOW = WINDOW_SQL
 _VEHICLE_YEAR_OK = "COALESCE(TRY_CAST(vehicle_year AS DOUBLE) <= 2024, false)"

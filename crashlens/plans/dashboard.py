@@ -129,7 +129,7 @@ def distinct_crashes_by_lighting(spark: SparkSession, raw_folder: str) -> DataFr
     return R.approx_distinct_crashes_by_lighting(_source(spark, raw_folder))
 
 
-# ---- reference SQL (DuckDB dialect) over the raw tables, used by the tests ----
+# ---- expected-result SQL (DuckDB dialect) over the raw tables, used by the tests ----
 
 PERSONS_BY_SEX_SQL = f"""
 WITH {FACT_CTES_SQL}

@@ -183,7 +183,7 @@ def filtered_fact(spark: SparkSession, raw_folder: str, device=FILTERED_FACT_DEV
 
 
 
-# ---- reference SQL (DuckDB dialect) over the raw tables, used by the tests ----
+# ---- expected-result SQL (DuckDB dialect) over the raw tables, used by the tests ----
 
 MONTHLY_EXPORT_SQL = f"""
 WITH {FACT_CTES_SQL}

@@ -41,7 +41,7 @@ def capped_crash_extract(spark: SparkSession, raw_folder: str) -> DataFrame:
     return capped(read_raw(spark, raw_folder, "crash"), RECORD_KEYS["crash"])
 
 
-# ---- reference SQL (DuckDB dialect) ----
+# ---- expected-result SQL (DuckDB dialect) ----
 
 CRASH_YEAR_WINDOW_SQL = f"SELECT * FROM crashes WHERE {WINDOW_SQL}"
 

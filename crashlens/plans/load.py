@@ -196,7 +196,7 @@ def crash_people_query(spark: SparkSession, raw_folder: str) -> DataFrame:
     return crash_people_join(load.crashes, load.people)
 
 
-# ---- reference SQL (DuckDB dialect) over the raw tables, used by the tests ----
+# ---- expected-result SQL (DuckDB dialect) over the raw tables, used by the tests ----
 
 WINDOW_SQL = (
     "TRY_CAST(crash_date AS TIMESTAMP) "

@@ -266,7 +266,7 @@ def streaming_raw_landing(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 
 
-# ---- reference SQL (DuckDB dialect) ----
+# ---- expected-result SQL (DuckDB dialect) ----
 
 CRASHES_PER_DAY_SQL = """
 SELECT CAST(TRY_CAST(crash_date AS TIMESTAMP) AS DATE) AS crash_day,
