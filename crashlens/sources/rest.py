@@ -21,7 +21,7 @@ too, which is how stored pages are replayed.
 
 Usage::
 
-    spark.dataSource.register(RestPagesSource)
+    register(spark)
     df = (spark.read.format("rest_pages").schema("crash_record_id string, crash_date string")
           .option("page_url", "https://host/resource.json?$select={select}&$where={where}"
                               "&$order={order}&$limit={limit}&$offset={offset}")
@@ -34,12 +34,15 @@ Usage::
 from __future__ import annotations
 
 import json
+import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
@@ -129,3 +132,14 @@ class RestPagesSource(DataSource):
 
     def reader(self, schema: StructType) -> RestPagesReader:
         return RestPagesReader(schema, dict(self.options))
+
+
+def register(spark: SparkSession) -> None:
+    """Make ``format("rest_pages")`` available in ``spark``.
+
+    The reader's code is shipped with the plan (pickled by value), so the
+    executors need no installed copy of this package; it uses only the
+    standard library there.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(RestPagesSource)

@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from crashlens.sources.rest import RestPagesReader, RestPagesSource
+from crashlens.sources.rest import RestPagesReader, register
 from pyspark.sql.types import StringType, StructField, StructType
 
 SCHEMA = StructType([StructField("id", StringType()), StructField("v", StringType())])
@@ -32,7 +32,7 @@ def test_plans_partitions_and_limit():
 
 def test_scan_reads_every_page_in_parallel(spark, tmp_path):
     _pages(tmp_path, 95, 10)
-    spark.dataSource.register(RestPagesSource)
+    register(spark)
     df = (spark.read.format("rest_pages").schema(SCHEMA)
           .option("page_url", f"file://{tmp_path}/{{offset}}.json")
           .option("count_url", f"file://{tmp_path}/count.json")
@@ -46,7 +46,7 @@ def test_scan_reads_every_page_in_parallel(spark, tmp_path):
 def test_missing_page_fails(spark, tmp_path):
     _pages(tmp_path, 20, 10)
     (tmp_path / "10.json").unlink()
-    spark.dataSource.register(RestPagesSource)
+    register(spark)
     df = (spark.read.format("rest_pages").schema(SCHEMA)
           .option("page_url", f"file://{tmp_path}/{{offset}}.json").option("total_rows", "20")
           .option("page_size", "10").load())
