@@ -33,7 +33,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.columns import lit_sql, multi_select, multi_select_sql, not_in_keep_null, not_in_keep_null_sql, q
+from crashlens.functions.columns import (
+    lit_sql,
+    multi_select,
+    multi_select_sql,
+    not_in_keep_null,
+    not_in_keep_null_sql,
+    q,
+)
 from crashlens.operators.aggregates import (
     crosstab_counts,
     crosstab_extent,
