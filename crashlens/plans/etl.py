@@ -82,6 +82,12 @@ def register_tables(spark: SparkSession, out: LoadOutput, database: str) -> None
 
 
 def run_load(spark: SparkSession, raw_folder: str, out_folder: str, database: str | None = None) -> LoadOutput:
+    """Run the load over the raw Parquet tables in ``raw_folder`` (see ``load_raw``)."""
+    return load_raw(spark, RawTables.read(spark, raw_folder), out_folder, database)
+
+
+def load_raw(spark: SparkSession, raw_tables: RawTables, out_folder: str,
+             database: str | None = None) -> LoadOutput:
     """Land, clean and join the raw datasets in ``raw_folder``; store all tables under ``out_folder``.
 
     The three landings, then the three clean tables, are independent and are
@@ -93,7 +99,7 @@ def run_load(spark: SparkSession, raw_folder: str, out_folder: str, database: st
     renames the joins need happen inside the plans.
     """
     out = LoadOutput(out_folder)
-    raw = RawTables.read(spark, raw_folder).as_text()
+    raw = raw_tables.as_text()
     landed = _store_all(spark, out, {
         "landing/crashes": raw.crashes, "landing/crash_units": raw.units, "landing/crash_people": raw.people,
     })
@@ -198,3 +204,4 @@ SELECT {', '.join(FACT_SUMMARY_COLUMNS)} FROM fact
 WHERE device_condition IN ('FUNCTIONING PROPERLY', 'NOT FUNCTIONING')
   AND (lighting_condition = 'DAYLIGHT' OR lighting_condition IS NULL)
 """
+

@@ -157,3 +157,13 @@ def test_load_registers_catalog_tables(spark, sf0001, tmp_path):
     assert dict(spark.table("t_load.landing_crash_units").dtypes)["vehicle_id"] == "string"
     E.run_load(spark, sf0001, str(tmp_path / "load"), database="t_load")
     assert spark.table("t_load.clean_people").count() == Load.read(spark, sf0001).people.count()
+
+
+def test_load_over_page_records_fails_on_missing_integers(spark, sf0001, tmp_path):
+    # crash records in the stored pages leave out null fields, some of them strict integers
+    pages = read_table(spark, sf0001, "api_pages")
+    I.ingest_pages(spark, pages, str(tmp_path / "ingest"))
+    raw = [spark.read.parquet(str(tmp_path / "ingest" / "raw" / t)) for t in ("crashes", "crash_units", "crash_people")]
+    from crashlens.sources.tables import RawTables
+    with pytest.raises(Exception, match="as an integer"):
+        E.load_raw(spark, RawTables(*raw), str(tmp_path / "load"))
