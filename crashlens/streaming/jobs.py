@@ -8,8 +8,9 @@ they process whatever has arrived, in bounded micro-batches, and stop; run
 them on a schedule, or switch the trigger to ``processingTime`` for a
 long-running query.
 
-* ``clean_crash_stream`` and ``person_fact_stream`` append rows to Parquet
-  tables through the file sink, whose commit log makes each batch land once.
+* ``clean_crash_stream`` appends rows through the file sink, whose commit
+  log makes each batch land once; ``person_fact_stream`` joins each batch as
+  a batch plan and writes it under its batch id, so a replay overwrites.
 * The chart streams keep running aggregates in the state store and hand each
   batch's updated groups to ``foreachBatch``, which rewrites only the
   changed groups' rows keyed by batch id, so a replayed batch overwrites
@@ -100,16 +101,24 @@ def person_fact_stream(spark: SparkSession, source: str, crash_vehicle: DataFram
                        **kwargs) -> DataFrame:
     """Clean arriving person rows, join them to the static crash-vehicle rows, append fact rows.
 
-    Persons without a vehicle id skip the join; the rest join per
-    micro-batch. Returns the fact table as written so far.
+    Each micro-batch is joined as a batch DataFrame inside ``foreachBatch``,
+    so it gets the skew-safe join (persons without a vehicle skip the
+    shuffle, a vehicle carrying many persons is salted) and adaptive
+    execution, which streaming plans do not have. Each batch's rows are
+    written to their own ``batch=<id>`` folder in overwrite mode, so a batch
+    replayed after a restart replaces its own output instead of adding to it.
+    Returns the fact table as written so far.
     """
     people = clean(raw_stream(spark, source, "people", **kwargs), PEOPLE_SPEC)
     right = crash_vehicle.withColumnsRenamed(CRASH_VEHICLE_RENAMES_FOR_FACT)
-    fact = skew_safe_join(people, right, "vehicle_id", "vehicle_id_cv", how="left", skewed="none")
-    run_until_caught_up(fact.writeStream.format("parquet")
-                        .option("checkpointLocation", places.checkpoint)
-                        .option("path", places.output).outputMode("append"))
-    return spark.read.parquet(places.output)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        fact = skew_safe_join(batch, right, "vehicle_id", "vehicle_id_cv", how="left", skewed="left")
+        fact.write.mode("overwrite").parquet(f"{places.output}/batch={batch_id}")
+
+    run_until_caught_up(people.writeStream.option("checkpointLocation", places.checkpoint)
+                        .foreachBatch(append))
+    return spark.read.parquet(places.output).drop("batch")
 
 
 # ---- running aggregates ------------------------------------------------------

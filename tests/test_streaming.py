@@ -91,3 +91,20 @@ def test_late_earlier_fetch_replaces_landing(spark, odd, tmp_path):
     _arrive(early_dir, str(inbox))
     final = S.landed_pages_stream(spark, str(inbox), places)
     assert rows_of(final) == rows_of(I.json_page_ingest(spark, odd))
+
+
+def test_person_fact_stream_restart_is_exactly_once(spark, sf0001, tmp_path):
+    raw = read_raw(spark, sf0001, "people")
+    stages = _split(raw, str(tmp_path), 3)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    cv = S.static_crash_vehicle(spark, sf0001)
+    places = S.StreamPlaces(str(tmp_path / "ck"), str(tmp_path / "out"))
+    _arrive(stages[0], str(inbox))
+    first = S.person_fact_stream(spark, str(inbox), cv, places).count()
+    _arrive(stages[1], str(inbox))
+    _arrive(stages[2], str(inbox))
+    again = S.person_fact_stream(spark, str(inbox), cv, places)
+    assert 0 < first < again.count()
+    expected = L.Load.read(spark, sf0001).fact
+    assert rows_of(again.select(*expected.columns)) == rows_of(expected)
