@@ -11,10 +11,10 @@ long-running query.
 * ``clean_crash_stream`` appends rows through the file sink, whose commit
   log makes each batch land once; ``person_fact_stream`` joins each batch as
   a batch plan and writes it under its batch id, so a replay overwrites.
-* The chart streams keep running aggregates in the state store and hand each
-  batch's updated groups to ``foreachBatch``, which rewrites only the
-  changed groups' rows keyed by batch id, so a replayed batch overwrites
-  instead of adding. Reading the chart takes the latest row per group.
+* The chart streams write each batch's partial totals under its batch id
+  (a replayed batch overwrites) and add the partials up when read. The
+  distinct-crash and page streams keep per-key state and write each batch's
+  changed groups under its batch id; reading takes the latest row per group.
 * Static inputs (crashes and units for the person streams) are cleaned and
   joined once, written to the shared folder, and read back as a static table
   the stream joins against.
@@ -147,20 +147,35 @@ def _person_weights(crash_vehicle: DataFrame, keys: list[str]) -> DataFrame:
 
 def _chart_stream(spark: SparkSession, source: str, crash_vehicle: DataFrame, places: StreamPlaces,
                   key: str, measure: str, **kwargs) -> DataFrame:
+    """A person-level chart over streamed persons, as the sum of per-batch partial totals.
+
+    Each micro-batch is aggregated on ``vehicle_id`` (and the chart key, when
+    it is a person column) before it meets the stored per-vehicle weights, so
+    a vehicle carrying many persons is one row before any shuffle. The
+    batch's partial totals are written under its batch id (a replay
+    overwrites them), and the chart adds up the partials of all batches; no
+    state grows with the stream.
+    """
     people = clean(raw_stream(spark, source, "people", **kwargs), PEOPLE_SPEC)
     person_key = key in people.columns
     # aggregated once and stored, so no micro-batch recomputes the static side
     weights = write_and_read_back(spark, _person_weights(crash_vehicle, [] if person_key else [key]),
                                   "chart_weights")
-    joined = people.join(weights, F.col("vehicle_id") == F.col("__vid"), "left")
-    rows = joined.where(F.col(key).isNotNull())
-    value = (F.sum(F.coalesce(F.col("__m"), F.lit(1))) if measure == "people"
-             else F.coalesce(F.sum("__inj"), F.lit(0)))
-    totals = rows.groupBy(key).agg(value.cast("bigint").alias(measure))
-    run_until_caught_up(totals.writeStream.outputMode("update")
-                        .option("checkpointLocation", places.checkpoint)
-                        .foreachBatch(_upsert_batches(places)))
-    return latest_groups(spark, places, [key])
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        persons = batch.groupBy("vehicle_id", *([key] if person_key else [])).agg(
+            F.count(F.lit(1)).alias("__n"))
+        joined = persons.join(weights, F.col("vehicle_id") == F.col("__vid"), "left")
+        partial = joined.where(F.col(key).isNotNull()).groupBy(key).agg(
+            F.sum(F.col("__n") * F.coalesce(F.col("__m"), F.lit(1))).alias("__people"),
+            F.sum(F.col("__n") * F.col("__inj")).alias("__injuries"))
+        partial.write.mode("overwrite").parquet(f"{places.output}/batch={batch_id}")
+
+    run_until_caught_up(people.writeStream.option("checkpointLocation", places.checkpoint)
+                        .foreachBatch(add))
+    partials = spark.read.parquet(places.output)
+    value = (F.sum("__people") if measure == "people" else F.coalesce(F.sum("__injuries"), F.lit(0)))
+    return partials.groupBy(key).agg(value.cast("bigint").alias(measure))
 
 
 def sex_counts_stream(spark: SparkSession, source: str, crash_vehicle: DataFrame, places: StreamPlaces,
