@@ -138,19 +138,25 @@ def duplicate_report(raw: RawTables) -> DataFrame:
 
 
 def unmatched_people(load: Load) -> DataFrame:
-    """Fact rows without crash columns, with the reason the person found no crash-vehicle row."""
+    """Fact rows without crash columns, with the reason the person found no crash-vehicle row.
+
+    The clean vehicle ids and the ids that reached a crash are combined first
+    (one row per id, so that join has no skew); persons then meet that single
+    id table through one skew-safe join.
+    """
     people = load.people.select("person_id", "vehicle_id")
     clean_ids = load.vehicles.where(F.col("vehicle_id").isNotNull()).select(
-        F.col("vehicle_id").alias("__clean_vid")).distinct()
+        F.col("vehicle_id").alias("__vid")).distinct()
     joined_ids = crash_vehicle_pairs(load.crashes, load.vehicles).select(
-        F.col("vehicle_id").alias("__joined_vid")).distinct()
-    tagged = skew_safe_join(people, clean_ids, "vehicle_id", "__clean_vid", how="left")
-    tagged = skew_safe_join(tagged, joined_ids, "vehicle_id", "__joined_vid", how="left")
+        F.col("vehicle_id").alias("__jvid")).distinct()
+    ids = clean_ids.join(joined_ids, F.col("__vid") == F.col("__jvid"), "left").select(
+        "__vid", F.col("__jvid").isNotNull().alias("__reaches_crash"))
+    tagged = skew_safe_join(people, ids, "vehicle_id", "__vid", how="left")
     reason = (F.when(F.col("vehicle_id").isNull(), "no_vehicle_id")
-              .when(F.col("__clean_vid").isNull(), "vehicle_not_clean")
+              .when(F.col("__vid").isNull(), "vehicle_not_clean")
               .otherwise("crash_not_clean"))
-    return tagged.where(F.col("__joined_vid").isNull()).select("person_id", "vehicle_id",
-                                                                reason.alias("reason"))
+    unmatched = F.col("__reaches_crash").isNull() | ~F.col("__reaches_crash")
+    return tagged.where(unmatched).select("person_id", "vehicle_id", reason.alias("reason"))
 
 
 def _coverage(name: str, left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
