@@ -334,6 +334,17 @@ def refresh_from_stored_fact(spark: SparkSession, raw_folder: str) -> DataFrame:
     return R.dashboard_refresh(R.StoredFact(out.read(spark, "person_fact")))
 
 
+def refresh_from_cube(spark: SparkSession, raw_folder: str, device=None, lighting=None) -> DataFrame:
+    """Store the chart cube of the raw tables once, then compute every chart from it.
+
+    The cube is what a dashboard keeps between refreshes: each new filter
+    setting re-aggregates only the cube.
+    """
+    from crashlens.plans.load import write_and_read_back
+    cube = write_and_read_back(spark, R.chart_cube(_source(spark, raw_folder)), "chart_cube")
+    return R.dashboard_refresh(R.CubeFact(cube), device, lighting)
+
+
 def persons_by_type_and_injury(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Persons in the fact per person type and injury classification (null labels kept as groups)."""
     source = _source(spark, raw_folder)

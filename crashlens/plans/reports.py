@@ -115,6 +115,23 @@ class JoinedFact(FactRows):
         )
 
 
+class CubeFact(FactRows):
+    """Fact numbers from a chart cube: weighted rows already summed by every chart and filter column.
+
+    Any chart, under any device and lighting filter, re-aggregates the cube,
+    whose size is bounded by the combinations of label values, not by the
+    number of persons. ``__injuries`` stays null for groups whose injuries
+    are all null, exactly as in the fact.
+    """
+
+    def __init__(self, cube: DataFrame):
+        self.cube = cube
+
+    def weighted(self, columns: Sequence[str]) -> DataFrame:
+        return self.cube.groupBy(*_unique(columns)).agg(
+            F.sum(PEOPLE).cast("bigint").alias(PEOPLE), F.sum(INJURIES).cast("bigint").alias(INJURIES))
+
+
 def _unique(columns: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(columns))
 
@@ -297,6 +314,13 @@ def _point_values(agg: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
+def chart_cube(source: FactRows) -> DataFrame:
+    """Weighted fact rows summed by every chart key and both filter columns."""
+    keys = [*ALL_KEYS, DEVICE, LIGHTING]
+    return source.weighted(keys).groupBy(*keys).agg(
+        F.sum(PEOPLE).cast("bigint").alias(PEOPLE), F.sum(INJURIES).cast("bigint").alias(INJURIES))
+
+
 ALL_KEYS = _unique([*(c.key for c in CHARTS.values()), *(k for h in HEATMAPS.values() for k in (h.row, h.col))])
 
 

@@ -30,6 +30,7 @@ CASES = [
     (D.filter_choices, D.FILTER_VALUES_SQL),
     (D.crash_fanout, D.FACT_FANOUT_BY_CRASH_SQL),
     (D.refresh_from_stored_fact, D.DASHBOARD_REFRESH_SQL),
+    (D.refresh_from_cube, D.DASHBOARD_REFRESH_SQL),
     (D.persons_by_type_and_injury, D.PERSONS_BY_TYPE_AND_INJURY_SQL),
 ]
 
@@ -80,3 +81,14 @@ def test_refresh_under_filter_matches_single_charts(spark, sf0001):
     # heatmaps ignore the filters
     unfiltered = R.dashboard_refresh(source).where("chart LIKE 'report_lighting_by_%'")
     assert rows_of(long.where("chart LIKE 'report_lighting_by_%'")) == rows_of(unfiltered)
+
+
+@pytest.mark.parametrize("device, lighting", FILTERS)
+def test_cube_gives_the_same_charts(spark, sf0001, device, lighting):
+    load = Load.read(spark, sf0001)
+    joined = R.JoinedFact.of(load)
+    cube = R.CubeFact(R.chart_cube(joined))
+    for chart in R.CHARTS.values():
+        assert rows_of(R.chart_report(cube, chart, device, lighting)) == \
+            rows_of(R.chart_report(joined, chart, device, lighting)), chart.name
+    assert rows_of(R.dashboard_refresh(cube, device, lighting)) == rows_of(R.dashboard_refresh(joined, device, lighting))
