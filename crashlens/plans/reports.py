@@ -316,7 +316,7 @@ def _point_values(agg: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def chart_cube(source: FactRows) -> DataFrame:
     """Weighted fact rows summed by every chart key and both filter columns."""
-    keys = [*ALL_KEYS, DEVICE, LIGHTING]
+    keys = _unique([*ALL_KEYS, DEVICE, LIGHTING])
     return source.weighted(keys).groupBy(*keys).agg(
         F.sum(PEOPLE).cast("bigint").alias(PEOPLE), F.sum(INJURIES).cast("bigint").alias(INJURIES))
 
