@@ -100,3 +100,28 @@ def test_share_is_null_when_no_injuries(spark, load):
     src = R.JoinedFact.of(load)
     share = R.chart_report(src, R.CHARTS["report_injury_share_by_lighting"], lighting=["DARKNESS"])
     assert [(r.lighting_condition, r.injuries, r.share) for r in share.collect()] == [("DARKNESS", 0, None)]
+
+
+def test_shared_vehicle_id_repeats_the_person(spark):
+    crashes = _rows(spark, "crash", [dict(crash_record_id=c, crash_date=DATE, posted_speed_limit="30", street_no="1",
+                                          num_units="1", crash_hour="1", crash_month="1", street_direction="N",
+                                          injuries_total="1", crash_day_of_week="1") for c in ("C1", "C2")])
+    units = _rows(spark, "vehicle", [
+        dict(crash_unit_id=uid, vehicle_id=77, crash_record_id=c, crash_date=DATE, unit_no="1", unit_type="DRIVER",
+             vehicle_year="2020", lic_plate_state="IL") for uid, c in ((1, "C1"), (2, "C2"))])
+    people = _rows(spark, "people", [dict(person_id="P1", person_type="DRIVER", crash_record_id="C1", vehicle_id=77,
+                                          crash_date=DATE, sex="F")])
+    load = Load(RawTables(crashes, units, people))
+    fact = load.fact.collect()
+    assert sorted(r.crash_record_id_cv for r in fact) == ["C1", "C2"]
+    assert {r.person_id for r in fact} == {"P1"}
+    share = R.chart_report(R.JoinedFact.of(load), R.CHARTS["report_sex_counts"]).collect()
+    assert [(r.sex, r.people) for r in share] == [("F", 2)]
+
+
+def test_null_strict_integer_fails_the_clean_table(spark):
+    crashes = _rows(spark, "crash", [dict(crash_record_id="C1", crash_date=DATE, posted_speed_limit="30", street_no=None,
+                                          num_units="1", crash_hour="1", crash_month="1", street_direction="N")])
+    load = Load(RawTables(crashes, _rows(spark, "vehicle", []), _rows(spark, "people", [])))
+    with pytest.raises(Exception, match="street_no"):
+        load.crashes.collect()
