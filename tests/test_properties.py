@@ -57,7 +57,8 @@ def _frame(spark, dataset, rows):
     return spark.createDataFrame([Row(**{**base, **r}) for r in rows], schema)
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=6, deadline=None, derandomize=True, database=None,
+          suppress_health_check=list(HealthCheck))
 @given(crashes=st.lists(crash_row, min_size=1, max_size=8), units=st.lists(unit_row, min_size=1, max_size=10),
        people=st.lists(person_row, min_size=1, max_size=12))
 def test_random_loads_match_sql(spark, crashes, units, people):
