@@ -167,3 +167,12 @@ def test_load_over_page_records_fails_on_missing_integers(spark, sf0001, tmp_pat
     from crashlens.sources.tables import RawTables
     with pytest.raises(Exception, match="as an integer"):
         E.load_raw(spark, RawTables(*raw), str(tmp_path / "load"))
+
+
+def test_command_line_load_and_refresh(spark, sf0001, tmp_path, capsys):
+    from crashlens.__main__ import main
+    assert main(["load", sf0001, str(tmp_path / "load")]) == 0
+    assert main(["refresh", sf0001, "--fact", str(tmp_path / "load" / "person_fact"),
+                 "--lighting", "DAYLIGHT"]) == 0
+    out = capsys.readouterr().out
+    assert "stored the load under" in out and "report_sex_counts" in out
