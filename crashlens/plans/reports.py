@@ -246,12 +246,18 @@ def heatmap_report(source: FactRows, heatmap: Heatmap, device: Selection = None,
 
 
 def heatmap_extents(source: FactRows) -> DataFrame:
-    """Smallest and largest cell of both unfiltered heatmaps."""
+    """Smallest and largest cell of both unfiltered heatmaps.
+
+    Both matrices come from one set of weighted rows, so the join and
+    aggregation under them run once and their exchanges are reused.
+    """
+    maps = (("lighting_by_weekday", HEATMAPS["report_lighting_by_weekday"]),
+            ("lighting_by_month", HEATMAPS["report_lighting_by_month"]))
+    rows = source.weighted(_unique([k for _, hm in maps for k in (hm.row, hm.col)]))
     parts = []
-    for name, hm in (("lighting_by_weekday", HEATMAPS["report_lighting_by_weekday"]),
-                     ("lighting_by_month", HEATMAPS["report_lighting_by_month"])):
-        ext = crosstab_extent(heatmap_report(source, hm))
-        parts.append(ext.select(F.lit(name).alias("heatmap"), "min_people", "max_people"))
+    for name, hm in maps:
+        matrix = crosstab_counts(rows, hm.row, hm.col, weight=PEOPLE, out="people")
+        parts.append(crosstab_extent(matrix).select(F.lit(name).alias("heatmap"), "min_people", "max_people"))
     return parts[0].unionByName(parts[1])
 
 
