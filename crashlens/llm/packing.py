@@ -16,35 +16,54 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from crashlens.llm.text import as_bytes, id_and_text, map_batches, read_table
 
+BYTES = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 END = (0).to_bytes(4, "little")
 REMEMBERED_BYTES = 100_000_000
 
 
+PROBE = "Two wörds, ÉTÉ. It's 42% (ok)"
+
+
+class ByteLetters(dict):
+    """The characters by which a byte-level vocabulary spells each letter."""
+
+    def __missing__(self, code: int) -> str:
+        self[code] = BYTES.pre_tokenize_str(chr(code))[0][0]
+        return self[code]
+
+
 class WordTokens(dict):
     """Token ids of single words as little-endian 32-bit numbers, each word tokenised once per task.
 
-    For tokenizers that never join what white space separates, so a text's ids
-    are those of its words in a row.
+    For byte-level tokenizers that ignore case and white space and keep letters
+    apart from all else: a text's ids are then those of its words in a row.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.model, self.letters = self.tokenizer.model, ByteLetters()
         self.held = 0
+        if self.of(PROBE.encode()) != self.encoded(PROBE):
+            raise ValueError("this tokenizer doesn't ignore case and white space")
+
+    def encoded(self, text: str) -> bytes:
+        return b"".join(n.to_bytes(4, "little") for n in self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        lower = word.lower() if word.isascii() else word
-        if lower != word:
-            ids = self[lower]
-        elif len(word) > 1 and word[-1:] in b".," and word.isascii() and word[-2:-1].isalpha():
+        if word[-1:] in b".," and len(word) > 1 and word[-2:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1:]]
         else:
-            numbers = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-            ids = b"".join(n.to_bytes(4, "little") for n in numbers)
+            text = word.decode("utf-8", "replace")
+            if text.isalpha() and max(text) < "\u0100":  # Latin letters need no splitting or normal form
+                spelled = text.lower().translate(self.letters)
+                ids = b"".join(token.id.to_bytes(4, "little") for token in self.model.tokenize(spelled))
+            else:
+                ids = self.encoded(text)
         self[word] = ids
         self.held += len(word) + len(ids) + 150
         return ids
