@@ -30,17 +30,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def joined(first: np.ndarray, then: np.ndarray) -> np.ndarray:
+    """Hash of two runs of words in a row, from the hashes of each."""
+    out = (first * MULTIPLIER + then) * np.uint64(0xD6E8FEB86659FD93)
+    return out ^ (out >> np.uint64(32))
+
+
 def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     """Hash of every run of ``width`` words; the whole sequence as one run if it is shorter, none if it is empty."""
     width = min(width, len(hashes))
-    if not width:
+    if width < 2:
         return hashes
+    half = windows(hashes, width // 2)
     count = len(hashes) - width + 1
-    out = np.full(count, width, np.uint64)
-    for k in range(width):
-        out = (out ^ hashes[k : k + count]) * MULTIPLIER
-        out ^= out >> np.uint64(31)
-    return out
+    out = joined(half[:count], half[width // 2 : width // 2 + count])
+    return joined(out, hashes[width - 1 :]) if width % 2 else out
 
 
 def distinct(values: np.ndarray) -> np.ndarray:

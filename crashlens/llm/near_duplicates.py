@@ -13,7 +13,9 @@ compared pair by pair:
 1. Documents with equal sets are one node.
 2. Each node is compared with the most connected node among its candidates.
 3. Candidates that are still in different groups are compared directly, unless
-   their sizes or their distances to a common centre rule a link out.
+   what they share with a common centre rules a link out. Two sets share no more
+   than each shares with the centre, but for shingles that the centre lacks;
+   sets that have such a shingle in common are found by a join on it.
 
 Every comparison is made on the full sets.
 """
@@ -101,10 +103,10 @@ def sketched(docs: DataFrame, how: Similarity) -> DataFrame:
     return map_batches(docs, make, f"id {docs.schema['id'].dataType.simpleString()}, size long, fingerprint binary, keys array<long>")
 
 
-def compared(pairs: DataFrame, docs: DataFrame, how: Similarity) -> DataFrame:
-    """The shared and united number of shingles of each pair ``a``, ``b``, counted on the full sets."""
+def shingle_sets(docs: DataFrame, named: DataFrame, how: Similarity) -> DataFrame:
+    """The full shingle set of every document that ``named`` has in its column ``id``."""
 
-    def make_sets():
+    def make():
         hashes = WordHashes()
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -113,24 +115,32 @@ def compared(pairs: DataFrame, docs: DataFrame, how: Similarity) -> DataFrame:
 
         return step
 
-    def make_counts():
+    texts = docs.join(named.select("id").distinct().hint("merge"), "id", "left_semi")
+    return map_batches(texts, make, f"id {docs.schema['id'].dataType.simpleString()}, shingles binary")
+
+
+def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each pair ``a``, ``b`` with the shared and united number of their shingles, and those that only ``a`` has."""
+
+    def make():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            shared, united = [], []
+            shared, united, own = [], [], []
             for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                both = np.sort(np.concatenate((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64))))
-                shared.append(int(np.count_nonzero(both[1:] == both[:-1])))
-                united.append(len(both) - shared[-1])
+                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                common = np.isin(x, y, assume_unique=True)
+                shared.append(int(np.count_nonzero(common)))
+                united.append(len(x) + len(y) - shared[-1])
+                own.append(x[~common].view(np.int64))
             return pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(shared, pa.int64()), pa.array(united, pa.int64())], ["a", "b", "shared", "united"]
+                [batch.column("a"), batch.column("b"), pa.array(shared, pa.int64()), pa.array(united, pa.int64()), pa.array(own, pa.list_(pa.int64()))],
+                ["a", "b", "shared", "united", "own"],
             )
 
         return step
 
-    kind = docs.schema["id"].dataType.simpleString()
-    named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = map_batches(docs.join(named, "id", "left_semi"), make_sets, f"id {kind}, shingles binary")
+    kind = sets.schema["id"].dataType.simpleString()
     joined = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    return map_batches(joined.select("a", "b", "x", "y"), make_counts, f"a {kind}, b {kind}, shared long, united long")
+    return map_batches(joined.select("a", "b", "x", "y"), make, f"a {kind}, b {kind}, shared long, united long, own array<long>")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", how: Similarity = Similarity()) -> DataFrame:
@@ -163,31 +173,38 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     degrees = members.groupBy("id").agg(F.sum("members").alias("degree"))
     centres = members.join(degrees, "id").groupBy("key").agg(F.max(F.struct("degree", "id")).alias("centre"))
     nearest = members.join(centres, "key").groupBy("id").agg(F.max("centre").alias("centre"))
-    first = stored(compared(nearest.select(F.col("id").alias("a"), F.col("centre.id").alias("b")).where("a != b"), source, how), "first")
+    sets = stored(shingle_sets(source, members, how), "sets")
+    first = stored(compared(nearest.select(F.col("id").alias("a"), F.col("centre.id").alias("b")).where("a != b"), sets), "first")
     linked = f"100 * shared >= {how.percent} * united"
     links = copies.toDF("a", "b").union(first.where(linked).select("a", "b"))
     groups = stored(connected_components(links, f"{folder}/groups"), "groups-first")
 
-    # Compare candidates that are still in different groups.
-    distances = first.select(F.col("a").alias("id"), F.col("b").alias("centre"), (1 - F.col("shared") / F.col("united")).alias("distance"))
+    # Candidates that are still in different groups, and could be linked by what they share with their centres.
+    near = first.select(F.col("a").alias("id"), F.col("b").alias("centre"), "shared")
     placed = (
         members.join(groups, "id", "left")
-        .join(distances, "id", "left")
-        .select("key", "id", "size", F.coalesce("component", "id").alias("component"), F.coalesce("centre", "id").alias("centre"), F.coalesce("distance", F.lit(0.0)).alias("distance"))
+        .join(near, "id", "left")
+        .select("key", "id", "size", F.coalesce("component", "id").alias("component"), F.coalesce("centre", "id").alias("centre"), F.coalesce("shared", "size").alias("shared"))
     )
     parted = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
     rest = stored(placed.join(parted, "key"), "rest")
-    one, other = rest.alias("one"), rest.alias("other")
-    far = 1 - how.percent / 100 + 1e-9
+    one, other, most = rest.alias("one"), rest.alias("other"), F.least("one.shared", "other.shared")
+    sizes = F.col("one.size") + F.col("other.size")
     pairs = one.join(
         other,
         (F.col("one.key") == F.col("other.key"))
         & (F.col("one.id") < F.col("other.id"))
         & (F.col("one.component") != F.col("other.component"))
         & (100 * F.least("one.size", "other.size") >= how.percent * F.greatest("one.size", "other.size"))
-        & ((F.col("one.centre") != F.col("other.centre")) | (F.abs(F.col("one.distance") - F.col("other.distance")) <= far)),
+        & ((F.col("one.centre") != F.col("other.centre")) | (100 * most >= how.percent * (sizes - most))),
     ).select(F.col("one.id").alias("a"), F.col("other.id").alias("b"))
-    second = compared(stored(pairs.distinct(), "pairs"), source, how).where(linked).select("a", "b")
+
+    # Documents apart from their centre, with others of that centre that have a further shingle in common.
+    further = first.select("a", "b", F.explode("own").alias("shingle"))
+    apart = first.where(f"NOT ({linked})").select(F.col("a").alias("other"), "b", F.explode("own").alias("shingle"))
+    further = further.join(apart, ["b", "shingle"]).where("a != other").select(F.least("a", "other").alias("a"), F.greatest("a", "other").alias("b"))
+    pairs = stored(pairs.union(further).distinct(), "pairs")
+    second = compared(pairs, sets).where(linked).select("a", "b")
     groups = connected_components(groups.toDF("a", "b").union(second), f"{folder}/groups-all")
 
     return sketches.join(groups, "id", "left").select(
