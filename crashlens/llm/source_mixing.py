@@ -109,34 +109,32 @@ def source_epochs(sizes: DataFrame, how: Mixture) -> DataFrame:
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", how: Mixture = Mixture()) -> DataFrame:
     """The documents, each as often as its source's weight asks for.
 
-    All columns of ``docs`` are kept, and one named ``mix`` is added: a struct
+    Returns ``doc``, a struct of all columns of ``docs``, and ``mix``, a struct
     of ``epoch``, ``tokens`` (words, and one for the end of the document),
     ``block`` and ``place`` (the order within the block). A null source is a
     source of its own. Rows with the same id, or none, are drawn together.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "mixing")
     tokens = (F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)) + 1).cast("long")
-    docs.select(F.col(id_col).alias("id"), source_key(source_col).alias("source"), tokens.alias("tokens")).write.parquet(f"{folder}/sizes")
+    docs = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("id"), source_key(source_col).alias("source"), tokens.alias("tokens"))
+    docs.select("id", "source", "tokens").write.parquet(f"{folder}/sizes")
     source_epochs(spark.read.parquet(f"{folder}/sizes"), how).coalesce(1).write.parquet(f"{folder}/epochs")
-    plan = spark.read.parquet(f"{folder}/epochs").select(F.struct("source", "epochs", "end_part", "source_tokens").alias("plan"))
-    total = plan.agg(F.sum(F.col("plan.epochs") * F.col("plan.source_tokens"))).first()[0] or 0
+    plan = spark.read.parquet(f"{folder}/epochs").select("source", "epochs", "end_part", "source_tokens")
+    total = plan.agg(F.sum(F.col("epochs") * F.col("source_tokens"))).first()[0] or 0
     blocks = math.ceil(total / how.block_tokens)
-
-    epoch, place = F.col("mix_epoch"), F.col("mix_place")
-    done = (epoch + place / F.lit(2.0**63)) / F.col("plan.epochs")
-    block = F.least(F.floor(done * blocks), F.lit(blocks - 1)).cast("long")
+    done = (F.col("epoch") + F.col("place") / F.lit(2.0**63)) / F.col("epochs")
+    block = F.least(F.floor(done * blocks), F.lit(blocks - 1)).cast("long").alias("block")
     return (
-        docs.withColumn("mix_tokens", tokens)
-        .join(plan, source_key(source_col) == F.col("plan.source"))
-        .withColumn("mix_epoch", F.explode(F.sequence(F.lit(0), F.floor("plan.epochs").cast("int"))))
-        .withColumn("mix_place", draw(id_col, epoch, how.seed))
-        .where((epoch < F.floor("plan.epochs")) | (F.shiftright(place, 43) < F.col("plan.end_part")))
-        .select(*docs.columns, F.struct(epoch.alias("epoch"), F.col("mix_tokens").alias("tokens"), block.alias("block"), place.alias("place")).alias("mix"))
+        docs.join(plan, "source")
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.floor("epochs").cast("int"))))
+        .withColumn("place", draw("id", F.col("epoch"), how.seed))
+        .where((F.col("epoch") < F.floor("epochs")) | (F.shiftright("place", 43) < F.col("end_part")))
+        .select("doc", F.struct("epoch", "tokens", block, "place").alias("mix"))
     )
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The mixture of all documents: each copy's epoch, block and position in the block."""
-    rows = mixed(read_table(spark, folder, "documents")).select("doc_id", "source", "mix.*")
+    rows = mixed(read_table(spark, folder, "documents")).select("doc.doc_id", "doc.source", "mix.*")
     position = F.row_number().over(Window.partitionBy("block").orderBy("place", "doc_id", "epoch")) - 1
     return rows.select("doc_id", "source", "epoch", "tokens", "block", position.alias("position"))
