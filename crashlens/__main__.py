@@ -49,7 +49,9 @@ def main(argv: list[str] | None = None) -> int:
                                              args.device, args.lighting)
         else:
             rows = dashboard.refresh(spark, args.raw_folder, args.device, args.lighting)
-        rows.orderBy("chart", "label", "label2").show(1000, truncate=False)
+        print(*rows.columns, sep="\t")
+        for row in rows.orderBy("chart", "label", "label2").toLocalIterator():
+            print(*row, sep="\t")
     else:
         from crashlens.plans import audits
         audits.row_counts_job(spark, args.raw_folder).show(truncate=False)

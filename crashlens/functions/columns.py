@@ -39,8 +39,19 @@ def in_window(name: str, start: str, end: str) -> Column:
     return F.expr(in_window_sql(name, start, end))
 
 
+# Sign, digits, fraction and exponent, and nothing else. Spark's own cast also reads
+# a trailing "d" or "f", hexadecimal numbers and "Infinity".
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+
+
+def is_decimal_text_sql(value: str) -> str:
+    """Whether SQL expression ``value`` reads as a decimal number; null for null."""
+    return f"CAST({value} AS STRING) RLIKE {lit_sql(DECIMAL_TEXT)}"
+
+
 def lenient_double_sql(name: str) -> str:
-    return f"nanvl(try_cast({q(name)} AS DOUBLE), CAST(NULL AS DOUBLE))"
+    return f"CASE WHEN {is_decimal_text_sql(q(name))} THEN try_cast({q(name)} AS DOUBLE) END"
 
 
 def lenient_double(name: str) -> Column:
@@ -49,11 +60,10 @@ def lenient_double(name: str) -> Column:
 
 
 def nullable_double_sql(name: str) -> str:
-    parsed = f"try_cast({q(name)} AS DOUBLE)"
     message = f"concat({lit_sql(f'cannot read {name} as a number: ')}, CAST({q(name)} AS STRING))"
-    return (f"CASE WHEN {q(name)} IS NOT NULL AND {parsed} IS NULL "
-            f"THEN CAST(raise_error({message}) AS DOUBLE) "
-            f"ELSE nanvl({parsed}, CAST(NULL AS DOUBLE)) END")
+    return (f"CASE WHEN {is_decimal_text_sql(q(name))} THEN try_cast({q(name)} AS DOUBLE) "
+            f"WHEN {q(name)} IS NOT NULL AND CAST({q(name)} AS STRING) <> 'NaN' "
+            f"THEN CAST(raise_error({message}) AS DOUBLE) END")
 
 
 def nullable_double(name: str) -> Column:
@@ -61,9 +71,6 @@ def nullable_double(name: str) -> Column:
     return F.expr(nullable_double_sql(name))
 
 
-INTEGER_TEXT = "^[+-]?[0-9]+$"
-
-
 def is_integer_text_sql(name: str) -> str:
     text = f"CAST({q(name)} AS STRING)"
     return f"coalesce({text} RLIKE {lit_sql(INTEGER_TEXT)} AND try_cast({text} AS BIGINT) IS NOT NULL, false)"
@@ -76,7 +83,7 @@ def is_integer_text(name: str) -> Column:
 
 def is_number_text(name: str) -> Column:
     """Null, or a value that reads as a number."""
-    return F.expr(f"{q(name)} IS NULL OR try_cast({q(name)} AS DOUBLE) IS NOT NULL")
+    return F.expr(f"coalesce({is_decimal_text_sql(q(name))}, true)")
 
 
 def strict_long_sql(name: str) -> str:

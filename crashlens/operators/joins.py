@@ -7,20 +7,19 @@ vehicle at all. A plain shuffle join sends every row of one key to one task.
 
 ``skew_safe_join`` keeps the plan declarative and exact:
 
-* rows whose key is null never match under ``=``; for a left join they skip
-  the shuffle entirely and are appended with null right columns;
-* keys holding more than ``rows_per_task`` rows on the skewed side are found
-  with one partial aggregation; the hot-key table is capped at
-  ``max_hot_keys`` rows (so its broadcast size is bounded) and carries a
-  bucket count proportional to each key's rows;
-* rows of a hot key are salted by a hash of the whole row on the skewed side,
-  and the other side's rows for that key are replicated once per bucket, so a
-  hot key is spread over many tasks while every matching pair is produced
-  exactly once. Keys that are not hot use bucket 0 and join as usual.
-
-Any key beyond the cap still joins correctly; it is only not spread out.
-Adaptive query execution stays free to turn the join into a broadcast when
-the other side turns out small at run time.
+* keys holding more than ``rows_per_task`` rows on the skewed side, and more
+  than a ten-thousandth of all its rows, are found with one partial
+  aggregation. There are fewer than 10,000 of them at any size of data, so
+  their broadcast is bounded. Each has a bucket count that grows with its rows;
+* rows of a hot key are salted by a hash of the record's own id on the skewed
+  side, and the other side's rows for that key are replicated once per bucket,
+  so a hot key is spread over many tasks while every matching pair is produced
+  exactly once. Keys that are not hot use bucket 0 and join as usual;
+* rows whose key is null match nothing. In a left join they stay, each under a
+  salt of its own, so they spread over all tasks.
+
+The plan is the same at every size. Adaptive query execution stays free to turn
+the join into a broadcast when the other side turns out small at run time.
 """
 
 from __future__ import annotations
@@ -32,7 +31,7 @@ from crashlens.functions.columns import q
 from crashlens.operators.cleaning import rename_columns
 
 ROWS_PER_TASK = 1_000_000
-MAX_HOT_KEYS = 10_000
+MAX_HOT_KEYS = 10_000  # follows from the least share of rows that makes a key hot
 
 _HOT_KEY = "__hot_key"
 _BUCKETS = "__hot_buckets"
@@ -41,45 +40,27 @@ _RSALT = "__right_salt"
 _LHOT = "__left_hot"
 
 
-def hot_keys(df: DataFrame, key: str, *, rows_per_task: int = ROWS_PER_TASK,
-             max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys with more than ``rows_per_task`` rows, with the number of buckets to spread them over.
+def hot_keys(df: DataFrame, key: str, *, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Keys too large for one task, with the number of buckets to spread them over.
 
-    The result has at most ``max_hot_keys`` rows (the heaviest keys), so it is
-    safe to broadcast. Counting is a partial plus final aggregation on one
-    column.
+    Fewer than ``MAX_HOT_KEYS`` keys can each hold more than that part of all
+    rows, so the result is safe to broadcast.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(_HOT_KEY)).count()
-    return (
-        counts.where(F.col("count") > rows_per_task)
-        .orderBy(F.desc("count"))
-        .limit(max_hot_keys)
-        .select(_HOT_KEY, F.ceil(F.col("count") / F.lit(rows_per_task)).cast("int").alias(_BUCKETS))
-    )
-
-
-def skew_side_for(stored: DataFrame, side: str, *, rows_per_task: int = ROWS_PER_TASK) -> str:
-    """``side`` if the stored table could hold a hot key at all, else ``"none"``.
-
-    A key is hot only when it has more than ``rows_per_task`` rows, which a
-    table with no more rows cannot have. Meant for tables read from files,
-    where Spark counts rows from the file footers without reading the data.
-    """
-    return side if stored.count() > rows_per_task else "none"
-
-
-def _null_columns(df: DataFrame) -> list[str]:
-    return [f"CAST(NULL AS {f.dataType.simpleString()}) AS {q(f.name)}" for f in df.schema.fields]
+    keys = df.where(F.col(key).isNotNull()).select(F.col(key).alias(_HOT_KEY))
+    least = keys.select(F.greatest(F.lit(rows_per_task), F.count(F.lit(1)) / MAX_HOT_KEYS)).scalar()
+    counts = keys.groupBy(_HOT_KEY).count()
+    return counts.where(F.col("count") > least).select(
+        _HOT_KEY, F.ceil(F.col("count") / F.lit(rows_per_task)).cast("int").alias(_BUCKETS))
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, *,
-                   how: str = "left", skewed: str = "left",
-                   rows_per_task: int = ROWS_PER_TASK,
-                   max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                   how: str = "left", skewed: str = "left", salt_by: str | None = None,
+                   rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``left`` joined to ``right`` on ``left_key = right_key`` (null never matches).
 
     ``how`` is ``"left"`` or ``"inner"``; ``skewed`` names the side whose hot
-    keys get salted (``"left"``, ``"right"`` or ``"none"``). Column names of
+    keys get salted (``"left"``, ``"right"`` or ``"none"``), and ``salt_by`` a
+    column of that side that differs between its records. Column names of
     the two sides must be disjoint; rename first (``rename_then_join``). The
     output has the left columns, then the right columns.
     """
@@ -89,39 +70,30 @@ def skew_safe_join(left: DataFrame, right: DataFrame, left_key: str, right_key:
     if clash:
         raise ValueError(f"columns on both sides of the join: {sorted(clash)}; rename them first")
     out_cols = [q(c) for c in left.columns + right.columns]
-
-    keyed = left.where(F.col(left_key).isNotNull())
+    same_key = F.col(left_key) == F.col(right_key)
     if skewed == "none":
-        joined = keyed.join(right, F.col(left_key) == F.col(right_key), how).selectExpr(*out_cols)
-    else:
-        source, source_key = (keyed, left_key) if skewed == "left" else (right, right_key)
-        hot = F.broadcast(hot_keys(source, source_key, rows_per_task=rows_per_task,
-                                   max_hot_keys=max_hot_keys))
-        left_t = keyed.join(hot, F.col(left_key) == F.col(_HOT_KEY), "left")
-        right_t = right.join(hot, F.col(right_key) == F.col(_HOT_KEY), "left")
-        def salt(df: DataFrame) -> str:
-            return f"coalesce(pmod(xxhash64({', '.join(q(c) for c in df.columns)}), {_BUCKETS}), 0)"
-        replicate = (f"explode(CASE WHEN {_BUCKETS} IS NULL THEN array(0) "
-                     f"ELSE sequence(0, {_BUCKETS} - 1) END)")
-        hot_flag = f"{_BUCKETS} IS NOT NULL AS {_LHOT}"
-        if skewed == "left":
-            left_t = left_t.selectExpr(*map(q, left.columns), f"{salt(left)} AS {_LSALT}", hot_flag)
-            right_t = right_t.selectExpr(*map(q, right.columns), f"{replicate} AS {_RSALT}")
-        else:
-            left_t = left_t.selectExpr(*map(q, left.columns), f"{replicate} AS {_LSALT}", hot_flag)
-            right_t = right_t.selectExpr(*map(q, right.columns), f"{salt(right)} AS {_RSALT}")
-        cond = (F.col(left_key) == F.col(right_key)) & (F.col(_LSALT) == F.col(_RSALT))
-        joined = left_t.join(right_t, cond, how)
-        if skewed == "right" and how == "left":
-            # A hot key always exists on the right, so every replica of a left row
-            # that found no partner in its bucket is an artefact of the salting.
-            joined = joined.where(~(F.col(_LHOT) & F.col(_RSALT).isNull()))
-        joined = joined.selectExpr(*out_cols)
-
-    if how == "inner":
-        return joined
-    unmatched = left.where(F.col(left_key).isNull()).selectExpr(*map(q, left.columns), *_null_columns(right))
-    return joined.unionByName(unmatched)
+        return left.join(right, same_key, how).selectExpr(*out_cols)
+    if salt_by is None:
+        raise ValueError("name the column to salt by")
+
+    hot = F.broadcast(hot_keys(left if skewed == "left" else right, left_key if skewed == "left" else right_key,
+                               rows_per_task=rows_per_task))
+    own = f"xxhash64({q(salt_by)})"
+    replicate = f"explode(CASE WHEN {_BUCKETS} IS NULL THEN array(0L) ELSE sequence(0L, {_BUCKETS} - 1L) END)"
+
+    def salted(df: DataFrame, key: str, is_skewed: bool, name: str, *more: str) -> DataFrame:
+        salt = f"CASE WHEN {q(key)} IS NULL THEN {own} ELSE coalesce(pmod({own}, {_BUCKETS}), 0L) END"
+        return df.join(hot, F.col(key) == F.col(_HOT_KEY), "left").selectExpr(
+            *map(q, df.columns), f"{salt if is_skewed else replicate} AS {name}", *more)
+
+    left_t = salted(left, left_key, skewed == "left", _LSALT, f"{_BUCKETS} IS NOT NULL AS {_LHOT}")
+    right_t = salted(right, right_key, skewed == "right", _RSALT)
+    joined = left_t.join(right_t, same_key & (F.col(_LSALT) == F.col(_RSALT)), how)
+    if skewed == "right" and how == "left":
+        # A hot key always exists on the right, so every replica of a left row
+        # that found no partner in its bucket is an artefact of the salting.
+        joined = joined.where(~(F.col(_LHOT) & F.col(_RSALT).isNull()))
+    return joined.selectExpr(*out_cols)
 
 
 def rename_then_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,

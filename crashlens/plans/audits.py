@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.columns import (
     in_window_sql,
+    is_decimal_text_sql,
     is_integer_text_sql,
     lit_sql,
     q,
@@ -151,7 +152,7 @@ def unmatched_people(load: Load) -> DataFrame:
         F.col("vehicle_id").alias("__jvid")).distinct()
     ids = clean_ids.join(joined_ids, F.col("__vid") == F.col("__jvid"), "left").select(
         "__vid", F.col("__jvid").isNotNull().alias("__reaches_crash"))
-    tagged = skew_safe_join(people, ids, "vehicle_id", "__vid", how="left")
+    tagged = skew_safe_join(people, ids, "vehicle_id", "__vid", how="left", salt_by="person_id")
     reason = (F.when(F.col("vehicle_id").isNull(), "no_vehicle_id")
               .when(F.col("__vid").isNull(), "vehicle_not_clean")
               .otherwise("crash_not_clean"))
@@ -218,7 +219,7 @@ def cast_violations(raw: RawTables) -> DataFrame:
             if kind == "bigint":
                 bad = f"NOT ({is_integer_text_sql('__v')})".replace(q("__v"), value)
             else:
-                bad = f"({value} IS NOT NULL AND try_cast({value} AS DOUBLE) IS NULL)"
+                bad = f"NOT coalesce({is_decimal_text_sql(value)}, true)"
             checks.append(f"named_struct('column_name', {lit_sql(col)}, "
                           f"'value', CAST({value} AS STRING), 'bad', {bad})")
         key = RECORD_KEYS[dataset]

@@ -33,7 +33,6 @@ from crashlens.plans.load import (
     crash_vehicle_join,
     person_fact,
 )
-from crashlens.operators.joins import skew_side_for
 from crashlens.session import run_folder
 from crashlens.sources.catalog import create_database, create_if_absent
 from crashlens.sources.files import parquet_scan, parquet_sink
@@ -109,10 +108,8 @@ def load_raw(spark: SparkSession, raw_tables: RawTables, out_folder: str,
         "clean_people": clean_people(landed["landing/crash_people"]),
     })
     crashes, vehicles, people = clean["clean_crash"], clean["clean_vehicle"], clean["clean_people"]
-    # joins look for hot keys only where a stored side is large enough to have one
-    crash_vehicle = _store(spark, crash_vehicle_join(crashes, vehicles, skew_side_for(vehicles, "right")),
-                           out, "crash_vehicle")
-    _store(spark, person_fact(people, crash_vehicle, skew_side_for(people, "left")), out, "person_fact")
+    crash_vehicle = _store(spark, crash_vehicle_join(crashes, vehicles), out, "crash_vehicle")
+    _store(spark, person_fact(people, crash_vehicle), out, "person_fact")
     if database is not None:
         register_tables(spark, out, database)
     return out
@@ -142,16 +139,14 @@ def create_fact_if_absent(spark: SparkSession, raw_folder: str, table: str | Non
     return select_columns(spark.table(table), FACT_SUMMARY_COLUMNS)
 
 
-def export_by_month(fact: DataFrame, path: str, files_per_month: int = 16) -> None:
+def export_by_month(fact: DataFrame, path: str) -> None:
     """Write the fact partitioned by crash_month (null month included), replacing old output.
 
-    Rows are spread over ``files_per_month`` hash buckets per month before the
-    write, so a month (or the null month, persons without crash columns)
-    holding a large share of rows is written by several tasks.
+    The rows are rebalanced by month: adaptive execution splits a large month
+    (or the null month, persons without crash columns) over as many tasks as its
+    size asks for.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(files_per_month))
-    (fact.repartition(F.col("crash_month"), bucket)
-     .write.mode("overwrite").partitionBy("crash_month").parquet(path))
+    fact.hint("rebalance", "crash_month").write.mode("overwrite").partitionBy("crash_month").parquet(path)
 
 
 def monthly_export(spark: SparkSession, raw_folder: str) -> DataFrame:

@@ -63,14 +63,14 @@ def clean_people(people: DataFrame) -> DataFrame:
     return clean(people, PEOPLE_SPEC)
 
 
-def crash_vehicle_join(crashes: DataFrame, vehicles: DataFrame, skewed: str = "right") -> DataFrame:
+def crash_vehicle_join(crashes: DataFrame, vehicles: DataFrame) -> DataFrame:
     """One row per clean crash and clean vehicle of it; crashes without vehicles stay.
 
     Many vehicles can share one crash, so hot crash ids are spread on the
     vehicle side.
     """
     return rename_then_join(crashes, vehicles, "crash_record_id", "crash_record_id",
-                            VEHICLE_RENAMES_FOR_CRASH, how="left", skewed=skewed)
+                            VEHICLE_RENAMES_FOR_CRASH, how="left", skewed="right", salt_by="crash_unit_id")
 
 
 def crash_vehicle_pairs(crashes: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -84,28 +84,27 @@ def crash_vehicle_pairs(crashes: DataFrame, vehicles: DataFrame) -> DataFrame:
                             VEHICLE_RENAMES_FOR_CRASH, how="inner", skewed="none")
 
 
-def person_fact(people: DataFrame, crash_vehicle: DataFrame, skewed: str = "left") -> DataFrame:
+def person_fact(people: DataFrame, crash_vehicle: DataFrame) -> DataFrame:
     """Every clean person with the crash-vehicle columns of the vehicle it names (61 columns).
 
     One fleet vehicle can carry a large share of all persons, and many
-    persons name no vehicle; the join salts the former and lets the latter
-    skip the shuffle.
+    persons name no vehicle; the join spreads both over many tasks.
     """
     return rename_then_join(people, crash_vehicle, "vehicle_id", "vehicle_id",
-                            CRASH_VEHICLE_RENAMES_FOR_FACT, how="left", skewed=skewed)
+                            CRASH_VEHICLE_RENAMES_FOR_FACT, how="left", skewed="left", salt_by="person_id")
 
 
 def people_vehicle_join(people: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Every clean person with the clean vehicle columns of the vehicle it names."""
     return rename_then_join(people, vehicles, "vehicle_id", "vehicle_id",
-                            VEHICLE_RENAMES_FOR_PEOPLE, how="left", skewed="left")
+                            VEHICLE_RENAMES_FOR_PEOPLE, how="left", skewed="left", salt_by="person_id")
 
 
 def crash_people_join(crashes: DataFrame, people: DataFrame) -> DataFrame:
     """Pairs of a clean crash and a clean person with the same crash id; unmatched rows drop."""
     renamed = people.withColumnRenamed("crash_record_id", "__person_crash_record_id")
     joined = skew_safe_join(crashes, renamed, "crash_record_id", "__person_crash_record_id",
-                            how="inner", skewed="right")
+                            how="inner", skewed="right", salt_by="person_id")
     return joined.drop("__person_crash_record_id")
 
 

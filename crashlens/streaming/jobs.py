@@ -113,7 +113,7 @@ def person_fact_stream(spark: SparkSession, source: str, crash_vehicle: DataFram
     right = crash_vehicle.withColumnsRenamed(CRASH_VEHICLE_RENAMES_FOR_FACT)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        fact = skew_safe_join(batch, right, "vehicle_id", "vehicle_id_cv", how="left", skewed="left")
+        fact = skew_safe_join(batch, right, "vehicle_id", "vehicle_id_cv", how="left", skewed="left", salt_by="person_id")
         fact.write.mode("overwrite").parquet(f"{places.output}/batch={batch_id}")
 
     run_until_caught_up(people.writeStream.option("checkpointLocation", places.checkpoint)

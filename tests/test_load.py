@@ -51,5 +51,5 @@ def test_nan_keys_never_match(spark):
                         nullable_doubles=["vid"])
     right = apply_schema(spark.createDataFrame([("NaN", "a"), ("7", "b")], ["rvid", "tag"]),
                          nullable_doubles=["rvid"])
-    got = sorted(map(tuple, skew_safe_join(left, right, "vid", "rvid").collect()), key=str)
+    got = sorted(map(tuple, skew_safe_join(left, right, "vid", "rvid", salt_by="pid").collect()), key=str)
     assert got == [("p1", None, None, None), ("p2", 7.0, 7.0, "b")]

@@ -64,7 +64,8 @@ def _skewed_sides(spark):
 def test_skew_safe_join_equals_plain_join(spark, how, skewed):
     left, right = _skewed_sides(spark)
     plain = left.join(right, F.col("k") == F.col("rk"), how).select("k", "lid", "rk", "rid")
-    salted = skew_safe_join(left, right, "k", "rk", how=how, skewed=skewed, rows_per_task=100)
+    salted = skew_safe_join(left, right, "k", "rk", how=how, skewed=skewed,
+                            salt_by="rid" if skewed == "right" else "lid", rows_per_task=100)
     assert rows_of(salted) == rows_of(plain)
 
 
@@ -73,13 +74,14 @@ def test_hot_keys_spread_over_buckets(spark):
     hot = {r["__hot_key"]: r["__hot_buckets"] for r in hot_keys(left, "k", rows_per_task=100).collect()}
     sevens = left.where("k = 7").count()
     assert sevens > 1000 and hot == {7: -(-sevens // 100)}
-    capped = hot_keys(left, "k", rows_per_task=10, max_hot_keys=3).collect()
-    assert len(capped) == 3 and capped[0]["__hot_key"] == 7
+    every = {r["__hot_key"] for r in hot_keys(left, "k", rows_per_task=10).collect()}
+    large = {r.k for r in left.where("k IS NOT NULL").groupBy("k").count().where("count > 10").collect()}
+    assert every == large
 
 
 def test_salted_join_plan_has_no_cartesian_product(spark):
     left, right = _skewed_sides(spark)
-    plan = skew_safe_join(left, right, "k", "rk", rows_per_task=100)._jdf.queryExecution().executedPlan().toString()
+    plan = skew_safe_join(left, right, "k", "rk", salt_by="lid", rows_per_task=100)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
