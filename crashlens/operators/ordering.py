@@ -5,20 +5,23 @@ that merges every partition's candidates: up to ``partitions x n`` rows. For
 a cap of hundreds of thousands of rows over thousands of partitions that one
 task is the bottleneck. ``first_rows`` avoids it, exactly:
 
-1. count rows per prefix of the leading (text) key with one aggregation;
-   prefix groups are ordered like the keys themselves, so every group that
-   sorts wholly before the ``n``-th row is taken whole, by a plain filter;
-2. the group that holds the ``n``-th row is refined with a longer prefix, a
-   few characters per round, until it holds few rows;
+1. the keys' longest common prefix is found, and rows are counted per prefix a
+   little longer than that; groups are ordered like the keys themselves, so
+   every group that sorts wholly before the ``n``-th row is taken whole, by a
+   plain filter;
+2. the group that holds the ``n``-th row is refined in the same way, until it
+   holds few rows or a single key;
 3. only that last group goes through a top-``k`` for the rows still needed.
 
-Each round brings back one row per prefix value (bounded by the prefix
-alphabet, never by the data), and the result is one filter plus one small
-top-``k``, united. Rows equal in every order column are interchangeable.
+Each round brings back one row per prefix value (bounded by the characters that
+keys can have at two places, never by the rows), and the result is one filter
+plus one small top-``k``, united. Rows equal in every order column are
+interchangeable.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -26,36 +29,31 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.columns import lit_sql, q
 
-DIRECT_LIMIT = 10_000
+SMALL_GROUP = 10_000
 PREFIX_STEP = 2
-MAX_ROUNDS = 12
 
 
 def _ordered(df: DataFrame, order: Sequence[str]) -> list:
     return [F.col(c).asc_nulls_first() for c in order]
 
 
-def first_rows(df: DataFrame, n: int, order: Sequence[str], *, direct_limit: int = DIRECT_LIMIT,
-               prefix_step: int = PREFIX_STEP, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """The first ``n`` rows of ``df`` ordered by ``order`` (ascending, nulls first).
-
-    The leading order column must be text for the prefix rounds; otherwise,
-    or when ``n`` is at most ``direct_limit``, this is ``orderBy().limit()``.
-    """
+def first_rows(df: DataFrame, n: int, order: Sequence[str], *, small_group: int = SMALL_GROUP,
+               prefix_step: int = PREFIX_STEP) -> DataFrame:
+    """The first ``n`` rows of ``df`` ordered by ``order`` (ascending, nulls first); ``order`` begins with a text column."""
     key = order[0]
-    if n <= direct_limit or dict(df.dtypes)[key] != "string":
-        return df.orderBy(*_ordered(df, order)).limit(n)
+    if dict(df.dtypes)[key] != "string":
+        raise ValueError(f"the first order column must be text; {key} is not")
 
     taken: list[str] = []       # SQL predicates of groups taken whole
     boundary: list[str] = []    # SQL predicates narrowing to the group holding the n-th row
     remaining = n
-    length = 0
-    for _ in range(max_rounds):
-        length += prefix_step
-        prefix = f"substr({q(key)}, 1, {length})"
+    while True:
         scope = df.where(" AND ".join(boundary)) if boundary else df
+        low, high = scope.agg(F.min(key), F.max(key)).first()
+        length = len(os.path.commonprefix([low or "", high or ""])) + prefix_step
+        prefix = f"substr({q(key)}, 1, {length})"
         counts = scope.groupBy(F.expr(prefix).alias("p")).count().collect()
-        groups = sorted(counts, key=lambda r: (r.p is not None, r.p or ""))
+        groups = sorted(counts, key=lambda r: (r.p is not None, (r.p or "").encode()))
         before, chosen = 0, None
         for r in groups:
             if before + r["count"] >= remaining:
@@ -76,7 +74,7 @@ def first_rows(df: DataFrame, n: int, order: Sequence[str], *, direct_limit: int
             taken.append(" AND ".join([*boundary, earlier]))
         remaining -= before
         boundary.append(here)
-        if chosen["count"] <= direct_limit or chosen.p is None or len(chosen.p) < length:
+        if chosen["count"] <= small_group or chosen.p is None or len(chosen.p) < length:
             break
 
     parts = [df.where(" OR ".join(f"({t})" for t in taken))] if taken else []

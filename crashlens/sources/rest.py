@@ -90,6 +90,8 @@ class RestPagesReader(DataSourceReader):
         self.options = options
         self.page_size = int(options.get("page_size", "1000"))
         self.pages_per_partition = int(options.get("pages_per_partition", "8"))
+        if "{order}" in options.get("page_url", "") and not options.get("order"):
+            raise ValueError("set order: pages of an unordered dataset can overlap or leave gaps")
 
     def _total_rows(self) -> int:
         if "total_rows" in self.options:
@@ -116,7 +118,9 @@ class RestPagesReader(DataSourceReader):
             records = json.loads(fetch(_fill(template, self.options, offset=offset, limit=limit)))
             if not isinstance(records, list):
                 raise ValueError(f"page at offset {offset} is not a JSON array")
-            for record in records[:limit]:
+            if len(records) != limit:
+                raise ValueError(f"page at offset {offset} has {len(records)} records instead of {limit}")
+            for record in records:
                 yield tuple(_text(record.get(n)) for n in names)
 
 

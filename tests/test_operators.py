@@ -123,7 +123,7 @@ def test_first_rows_equals_order_and_limit(spark, n):
         "id % 5 AS v", "id")
     order = ["k", "v", "id"]
     expected = rows_of(df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n))
-    got = first_rows(df, n, order, direct_limit=3, prefix_step=1)
+    got = first_rows(df, n, order, small_group=3, prefix_step=1)
     assert rows_of(got) == expected
 
 
@@ -153,3 +153,23 @@ def test_raw_append_modes(spark, tmp_path):
     assert raw_landing_scan(spark, path).count() == 2
     raw_append(df, path, mode="overwrite")
     assert raw_landing_scan(spark, path).count() == 1
+
+
+@pytest.mark.parametrize("text,number,integer", [
+    ("12", 12.0, True), ("-3.5e1", -35.0, False), (".5", 0.5, False), ("12d", None, False), ("12F", None, False),
+    ("0x1p3", None, False), ("-Infinity", None, False), ("12\n", None, False), (" 12", None, False), ("", None, False),
+])
+def test_numbers_are_read_strictly(spark, text, number, integer):
+    from crashlens.functions.columns import is_integer_text, is_number_text, lenient_double
+    df = spark.createDataFrame([(text,)], "v string")
+    assert tuple(df.select(lenient_double("v"), is_number_text("v"), is_integer_text("v")).first()) == (
+        number, number is not None, integer)
+
+
+def test_first_rows_goes_past_a_long_common_prefix(spark):
+    from crashlens.operators.ordering import first_rows
+    df = spark.range(0, 200).selectExpr(f"concat('{'x' * 30}', lpad(id, 4, '0')) AS k", "id")
+    got = first_rows(df, 120, ["k", "id"], small_group=5)
+    assert sorted(r.id for r in got.collect()) == list(range(120))
+    with pytest.raises(ValueError):
+        first_rows(df, 5, ["id"])

@@ -52,3 +52,10 @@ def test_missing_page_fails(spark, tmp_path):
           .option("page_size", "10").load())
     with pytest.raises(Exception):
         df.collect()
+
+
+def test_a_page_of_another_length_fails(tmp_path):
+    (tmp_path / "0.json").write_text('[{"a": "1"}]')
+    reader = RestPagesReader(SCHEMA, {"total_rows": "2", "page_size": "2", "page_url": f"file://{tmp_path}/{{offset}}.json"})
+    with pytest.raises(ValueError, match="1 records instead of 2"):
+        list(reader.read(reader.partitions()[0]))

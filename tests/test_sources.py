@@ -176,3 +176,15 @@ def test_command_line_load_and_refresh(spark, sf0001, tmp_path, capsys):
                  "--lighting", "DAYLIGHT"]) == 0
     out = capsys.readouterr().out
     assert "stored the load under" in out and "report_sex_counts" in out
+
+
+def test_only_whole_json_arrays_are_pages(spark):
+    # bodies made up for the test, each broken or odd in one way
+    bodies = ['[{"a":"1"}]', '[{"a":"1"}]garbage', "[{'a':'1'}]", "[null]", '[{"a":"1"},5]', '{"a":"1"}', '[{"a":"1"}],[]', '[{"a":"1"', "[]"]
+    pages = spark.createDataFrame(
+        [(k, "crash", k * 50, 50, None, 200, body) for k, body in enumerate(bodies)],
+        "page_id long, dataset string, page_offset long, page_size int, fetched_at timestamp, http_status int, body string")
+    accepted = J.parse_pages(pages).where("reject_reason IS NULL")
+    assert {r.page_id for r in accepted.collect()} == {0, 8}
+    assert {(r.page_id, r.position, r.value) for r in J.array_scan(pages).collect()} == {(0, 0, "1"), (4, 0, "1")}
+    assert {r.page_id for r in J.unreadable_pages(pages).collect()} == {1, 2, 5, 6, 7}
