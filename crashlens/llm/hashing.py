@@ -7,7 +7,7 @@ import xxhash
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: Words remembered by a task; hashing starts afresh beyond it, with the same results.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 
 
 class WordHashes(dict):

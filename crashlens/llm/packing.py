@@ -22,7 +22,7 @@ from crashlens.llm.text import as_bytes, id_and_text, map_batches, read_table
 
 BYTES = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 END = (0).to_bytes(4, "little")
-REMEMBERED_BYTES = 100_000_000
+REMEMBERED_BYTES = 60_000_000
 
 
 PROBE = "Two wörds, ÉTÉ. It's 42% (ok)"

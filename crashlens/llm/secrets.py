@@ -70,7 +70,7 @@ def shape_features(shape: bytes) -> list[int]:
     body = shape.strip(b"\"'.,;:!?()[]#*$%&").lower()
     runs = re.sub(rb"(.)\1+", rb"\1", body)
     mixed, length = min(6, len(re.findall(rb"9(?=a)|a(?=9)", runs))), min(2, len(body) // 8)
-    names = (b"start", runs[:4]), (b"length", b"%d" % length), (b"mixed", b"%d" % mixed), (b"classes", bytes(sorted(set(body)))[:6]), (b"both", b"%d %d" % (mixed, length))
+    names = (b"start", runs[:4]), (b"length", b"%d" % length), (b"mixed", b"%d" % mixed), (b"classes", bytes(sorted(set(body)))[:6]), (b"both", b"%d %d" % (mixed, length)), (b"any", b"")
     return [xxhash.xxh3_64_intdigest(b"=".join(x)) % SHAPE_FEATURES for x in names]
 
 
@@ -221,7 +221,9 @@ def fit_tagger(texts: list[bytes], how: Training = Training()) -> Tagger:
         slopes[4] = pairs - moved
         slopes[1][0] = slopes[2][0] = 0
         for table, slope, (mean, square) in zip(tables, slopes, moments):
-            slope = slope / count - how.decay * np.where(table > FORBIDDEN / 2, table, 0)
+            # Documents of a kind that the sample lacks should be judged like any other, so this feature stays weak.
+            decay = 100 * how.decay if table is tagger.document else how.decay
+            slope = slope / count - decay * np.where(table > FORBIDDEN / 2, table, 0)
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             table += how.rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)

@@ -75,7 +75,8 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, rate_of_ones: float, how: T
         zeros, ones = len(labels) - labels.sum(), labels.sum()
         share = (per[0] + per[1] + 1) / (len(labels) + 2)
         surety = np.abs(per[1] / ones - per[0] / zeros) / np.sqrt(share * (1 - share) * (1 / ones + 1 / zeros))
-        used[np.argsort(-surety, kind="stable")[: how.kept_features]] = True
+        found = np.flatnonzero(per[0] + per[1])
+        used[found[np.argsort(-surety[found], kind="stable")[: how.kept_features]]] = True
     machine = FactorizationMachine(float(np.log(max(rate_of_ones, 1e-3) / max(1 - rate_of_ones, 1e-3))), np.zeros(size), np.zeros((size, how.factors)), used)
     if not used.any():
         return machine
