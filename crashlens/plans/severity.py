@@ -2,8 +2,10 @@
 
 Features per clean crash: the road, light, weather and control conditions,
 the crash type and cause, the speed limit, hour, weekday and number of
-units, plus counts over the crash's clean vehicles (vehicles, and vehicles
-per broad type). Rows repeated by delivery collapse to one per crash id.
+units, counts over the crash's clean vehicles (vehicles, and vehicles per
+broad type) and figures of its clean persons (number, mean age, persons
+without a belt or helmet, and persons thrown out). The persons' injuries are
+left out, since they give the answer away. Rows repeated by delivery collapse to one per crash id.
 Crashes are split into training and held-out sets by a hash of the crash id,
 so the split is stable across runs and machines. A multinomial logistic
 regression (Spark ML, distributed gradient steps) is trained and every crash
@@ -19,13 +21,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.plans.load import Load
+from crashlens.plans.load import Load, write_and_read_back
 
 CATEGORICAL = ["traffic_control_device", "device_condition", "weather_condition", "lighting_condition",
                "first_crash_type", "trafficway_type", "alignment", "roadway_surface_cond", "road_defect",
                "crash_type", "prim_contributory_cause", "crash_day_of_week", "street_direction"]
 NUMERIC = ["posted_speed_limit", "crash_hour", "num_units", "vehicles", "passenger_cars", "trucks",
-           "motorcycles", "other_vehicles"]
+           "motorcycles", "other_vehicles", "persons", "mean_age", "unprotected", "ejected"]
 LABEL = "most_severe_injury"
 HELD_OUT_SHARE = 5  # one crash in five is held out
 
@@ -41,8 +43,12 @@ def crash_features(load: Load) -> DataFrame:
         F.count_if(vtype.contains("TRUCK") | vtype.contains("TRACTOR")).alias("trucks"),
         F.count_if(vtype.contains("MOTORCYCLE")).alias("motorcycles"),
     )
-    rows = crashes.select("crash_record_id", "c.*").join(vehicles, "crash_record_id", "left")
-    rows = rows.fillna(0, ["vehicles", "passenger_cars", "trucks", "motorcycles"])
+    persons = load.people.groupBy("crash_record_id").agg(
+        F.count(F.lit(1)).alias("persons"), F.avg("age").alias("mean_age"),
+        F.count_if(F.upper("safety_equipment").rlike("NONE|NOT USED")).alias("unprotected"),
+        F.count_if(F.upper("ejection").contains("EJECTED")).alias("ejected"))
+    rows = crashes.select("crash_record_id", "c.*").join(vehicles, "crash_record_id", "left").join(persons, "crash_record_id", "left")
+    rows = rows.fillna(0, ["vehicles", "passenger_cars", "trucks", "motorcycles", "persons", "mean_age", "unprotected", "ejected"])
     rows = rows.withColumn("other_vehicles",
                            F.col("vehicles") - F.col("passenger_cars") - F.col("trucks") - F.col("motorcycles"))
     held_out = F.pmod(F.xxhash64("crash_record_id"), F.lit(HELD_OUT_SHARE)) == 0
@@ -50,21 +56,20 @@ def crash_features(load: Load) -> DataFrame:
 
 
 def severity_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
-                            outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
-    label = StringIndexer(inputCol=LABEL, outputCol="label", handleInvalid="keep")
+    indexed = [f"{c}_ix" for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=[*CATEGORICAL, LABEL], outputCols=[*indexed, "label"], handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=indexed, outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     assemble = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + NUMERIC, outputCol="features",
                                handleInvalid="keep")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
                                family="multinomial")
-    return Pipeline(stages=[*indexers, encoder, label, assemble, model])
+    return Pipeline(stages=[indexer, encoder, assemble, model])
 
 
 def score_crashes(features: DataFrame) -> DataFrame:
     """Train on the training split; score every crash with the predicted label and its probability."""
     fitted = severity_pipeline().fit(features.where(F.col("split") == "train"))
-    labels = fitted.stages[len(CATEGORICAL) + 1].labels
+    labels = fitted.stages[0].labelsArray[-1]
     scored = fitted.transform(features)
     predicted = F.element_at(F.array(*[F.lit(v) for v in labels]), F.col("prediction").cast("int") + 1)
     return scored.select(
@@ -75,7 +80,8 @@ def score_crashes(features: DataFrame) -> DataFrame:
 
 def injury_severity(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Every clean crash with its actual and predicted most severe injury."""
-    return score_crashes(crash_features(Load.read(spark, raw_folder)))
+    features = write_and_read_back(spark, crash_features(Load.read(spark, raw_folder)), "severity_features")
+    return score_crashes(features)
 
 
 def evaluate(scored: DataFrame) -> DataFrame:
@@ -112,4 +118,4 @@ def evaluate(scored: DataFrame) -> DataFrame:
 
 def injury_severity_quality(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Train the severity model and report its held-out accuracy, baseline, precision and recall."""
-    return evaluate(injury_severity(spark, raw_folder))
+    return evaluate(write_and_read_back(spark, injury_severity(spark, raw_folder), "severity_scores"))

@@ -48,12 +48,13 @@ def table_glob(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}[.]parquet"
 
 
-def raw_stream(spark: SparkSession, path: str, dataset: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# A backlog is worked off in batches of at most so many files.
+FILES_PER_BATCH = 100
+
+
+def raw_stream(spark: SparkSession, path: str, dataset: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """New files of a raw dataset as a stream, with the declared schema."""
-    reader = spark.readStream.schema(stored_schema(dataset))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return spark.readStream.schema(stored_schema(dataset)).option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -113,8 +114,10 @@ def person_fact_stream(spark: SparkSession, source: str, crash_vehicle: DataFram
     right = crash_vehicle.withColumnsRenamed(CRASH_VEHICLE_RENAMES_FOR_FACT)
 
     def append(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # the join reads it twice, once to find hot keys
         fact = skew_safe_join(batch, right, "vehicle_id", "vehicle_id_cv", how="left", skewed="left", salt_by="person_id")
         fact.write.mode("overwrite").parquet(f"{places.output}/batch={batch_id}")
+        batch.unpersist()
 
     run_until_caught_up(people.writeStream.option("checkpointLocation", places.checkpoint)
                         .foreachBatch(append))
@@ -210,40 +213,31 @@ def crashes_per_day_stream(spark: SparkSession, source: str, places: StreamPlace
 
 
 def landed_pages_stream(spark: SparkSession, source: str, places: StreamPlaces,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Land raw JSON pages as they arrive: one raw record per object of each counting page.
 
-    Rejected pages go to a quarantine folder. Per page key (dataset, offset)
-    the stream keeps the earliest accepted fetch; when an earlier fetch of a
-    page arrives after a later one, the page's landing is replaced.
+    Each batch stores its accepted and its rejected pages under the batch id, so
+    a batch replayed after a restart replaces its own pages, and no page is held
+    in streaming state. The earliest accepted fetch of a page is chosen when the
+    landing is read, so a fetch may arrive in any order.
     """
-    reader = spark.readStream.schema(
+    pages = spark.readStream.schema(
         "page_id bigint, dataset string, page_offset bigint, page_size int, fetched_at timestamp, "
-        "http_status int, body string")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    parsed = J.parse_pages(reader.parquet(source))
-    quarantine = f"{places.output}_rejected"
+        "http_status int, body string").option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(source)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{places.output}/batch={batch_id}")
-
-    def reject(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-
-    rejected = parsed.where(F.col("reject_reason").isNotNull()).select(
-        "page_id", "dataset", "page_offset", "fetched_at", "http_status", F.col("reject_reason").alias("reason"))
-    run_until_caught_up(rejected.writeStream.option("checkpointLocation", places.checkpoint + "_rejected")
-                        .foreachBatch(reject))
-    best = parsed.where(F.col("reject_reason").isNull()).groupBy("dataset", "page_offset").agg(
-        F.min_by(F.struct("fetched_at", "page_id", "records"), F.struct("fetched_at", "page_id")).alias("__best"))
-    versions = best.select("dataset", "page_offset", F.col("__best.fetched_at").alias("fetched_at"),
-                           F.col("__best.page_id").alias("page_id"), F.col("__best.records").alias("records"))
-    run_until_caught_up(versions.writeStream.outputMode("update")
-                        .option("checkpointLocation", places.checkpoint)
-                        .foreachBatch(lambda b, i: land(b.withColumn("__batch", F.lit(i).cast("bigint")), i)))
-    pages = latest_groups(spark, places, ["dataset", "page_offset"])
-    return pages.select("dataset", "page_id", F.posexplode("records").alias("position", "record")).select(
+        parsed = J.parse_pages(batch).persist()
+        parsed.where("reject_reason IS NULL").drop("reject_reason", "http_status").write.mode("overwrite").parquet(
+            f"{places.output}/batch={batch_id}")
+        parsed.where("reject_reason IS NOT NULL").drop("records").withColumnRenamed("reject_reason", "reason").write.mode(
+            "overwrite").parquet(f"{places.output}_rejected/batch={batch_id}")
+        parsed.unpersist()
+
+    run_until_caught_up(pages.writeStream.option("checkpointLocation", places.checkpoint).foreachBatch(land))
+    landed = spark.read.parquet(places.output).select("dataset", "page_offset", F.struct("fetched_at", "page_id").alias("fetch"), "records")
+    counting = landed.groupBy("dataset", "page_offset").agg(F.min("fetch").alias("fetch"))
+    return landed.join(counting, ["dataset", "page_offset", "fetch"]).select(
+        "dataset", "fetch.page_id", F.posexplode("records").alias("position", "record")).select(
         "dataset", "page_id", F.col("position").cast("int"), "record")
 
 

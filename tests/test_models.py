@@ -72,3 +72,13 @@ def test_severity_evaluation_matches_brute_force(spark, sf0001):
         actual = sum(r.actual == label for r in held)
         assert metrics[("precision", label)] == (pytest.approx(correct / predicted) if predicted else None)
         assert metrics[("recall", label)] == (pytest.approx(correct / actual) if actual else None)
+
+
+def test_severity_model_learns_what_decides_the_label(spark):
+    # crashes made up for the test: darkness decides the injury
+    labels = ["FATAL" if k % 3 == 0 else "NO INDICATION OF INJURY" for k in range(600)]
+    rows = [(f"c{k}", "train" if k % 5 else "held_out", "DARKNESS" if k % 3 == 0 else "DAYLIGHT", label) for k, label in enumerate(labels)]
+    features = spark.createDataFrame(rows, "crash_record_id string, split string, lighting_condition string, most_severe_injury string")
+    features = features.withColumns({c: F.lit("X") for c in S.CATEGORICAL if c != "lighting_condition"} | {c: F.lit(1) for c in S.NUMERIC})
+    quality = {r.metric: r.value for r in S.evaluate(S.score_crashes(features)).where("label IS NULL").collect()}
+    assert quality["accuracy"] == 1.0 and quality["majority_baseline"] < 0.7
