@@ -199,10 +199,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         & ((F.col("one.centre") != F.col("other.centre")) | (100 * most >= how.percent * (sizes - most))),
     ).select(F.col("one.id").alias("a"), F.col("other.id").alias("b"))
 
-    # Documents apart from their centre, with others of that centre that have a further shingle in common.
-    further = first.select("a", "b", F.explode("own").alias("shingle"))
-    apart = first.where(f"NOT ({linked})").select(F.col("a").alias("other"), "b", F.explode("own").alias("shingle"))
-    further = further.join(apart, ["b", "shingle"]).where("a != other").select(F.least("a", "other").alias("a"), F.greatest("a", "other").alias("b"))
+    # Documents apart from their centre, with others of that centre that have enough further shingles in common. Both
+    # lists are in order, so from a common shingle on, no more can follow than the shorter rest has.
+    def listed(rows: DataFrame, name: str) -> DataFrame:
+        own = F.size("own")
+        parts = rows.select(F.col("a").alias("id"), "b", "shared", (F.col("shared") + own).alias("size"), own.alias("own_size"), F.posexplode("own").alias("at", "shingle"))
+        return parts.select("b", "shingle", F.struct("id", "shared", "size", (F.col("own_size") - F.col("at")).alias("left")).alias(name))
+
+    meeting = F.least("one.shared", "other.shared") + F.least("one.left", "other.left")
+    further = (
+        listed(first.where(f"NOT ({linked})"), "one")
+        .join(listed(first, "other"), ["b", "shingle"])
+        .where((F.col("one.id") != F.col("other.id")) & (100 * meeting >= how.percent * (F.col("one.size") + F.col("other.size") - meeting)))
+        .select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b"))
+    )
     pairs = stored(pairs.union(further).distinct(), "pairs")
     second = compared(pairs, sets).where(linked).select("a", "b")
     groups = connected_components(groups.toDF("a", "b").union(second), f"{folder}/groups-all")
