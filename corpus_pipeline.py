@@ -36,8 +36,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents of small sources until the sources have their target weights."""
-    return source_mixing.mixed(docs, how=MIXTURE).select("doc.*")
+    """Repeat documents of small sources until the sources have their target weights, and lay all out in the mixture's order."""
+    # Documents without an id share a place; their texts spread them over the tasks.
+    order = [F.col("mix.block"), F.col("mix.place"), F.xxhash64("doc.text")]
+    return source_mixing.mixed(docs, how=MIXTURE).repartitionByRange(*order).sortWithinPartitions(*order).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -122,14 +122,15 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     plan = spark.read.parquet(f"{folder}/epochs").select("source", "epochs", "end_part", "source_tokens")
     total = plan.agg(F.sum(F.col("epochs") * F.col("source_tokens"))).first()[0] or 0
     blocks = math.ceil(total / how.block_tokens)
-    done = (F.col("epoch") + F.col("place") / F.lit(2.0**63)) / F.col("epochs")
+    done = (F.col("epoch") + F.col("drawn") / F.lit(2.0**63)) / F.col("epochs")
     block = F.least(F.floor(done * blocks), F.lit(blocks - 1)).cast("long").alias("block")
     return (
         docs.join(plan, "source")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.floor("epochs").cast("int"))))
-        .withColumn("place", draw("id", F.col("epoch"), how.seed))
-        .where((F.col("epoch") < F.floor("epochs")) | (F.shiftright("place", 43) < F.col("end_part")))
-        .select("doc", F.struct("epoch", "tokens", block, "place").alias("mix"))
+        .withColumn("drawn", draw("id", F.col("epoch"), how.seed))
+        .where((F.col("epoch") < F.floor("epochs")) | (F.shiftright("drawn", 43) < F.col("end_part")))
+        # A second draw orders the block: within it, the first one differs between sources with different epochs.
+        .select("doc", F.struct("epoch", "tokens", block, draw("id", F.col("epoch"), ~how.seed).alias("place")).alias("mix"))
     )
 
 
