@@ -42,3 +42,20 @@ def test_quality_keeps_what_reads_like_trusted_text(spark, make_docs, odd_texts)
     odd = classify(make_docs(odd_texts), trusted).collect()
     assert len(odd) == len(odd_texts) and not any(r.kept for r in odd if r.doc_id in (1, 2))
     assert classify(make_docs([]), trusted).count() == 0
+
+
+def test_quality_sees_the_order_of_words(spark, make_docs):
+    # made-up language: each word is followed by one of three, and all begin and end alike; the junk has the same words in any order
+    rng, known = random.Random(5), sorted({f"ab{w}ba" for w in words(3, 300)})
+    follow = {w: rng.sample(known, 3) for w in known}
+
+    def text():
+        out = [rng.choice(known)]
+        while len(out) < 150:
+            out.append(rng.choice(follow[out[-1]]))
+        return out
+
+    texts = {k: " ".join(text()) for k in range(300)} | {k: " ".join(rng.sample(x := text(), len(x))) for k in range(300, 330)}
+    trusted = spark.createDataFrame([(k,) for k in range(200)], "doc_id long")
+    kept = {r.doc_id: r.kept for r in classify(make_docs(texts), trusted).collect()}
+    assert sum(kept[k] for k in range(300)) >= 290 and not any(kept[k] for k in range(300, 330))
