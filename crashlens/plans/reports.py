@@ -438,3 +438,28 @@ def approx_distinct_crashes_by_lighting(source: FactRows, rsd: float = 0.01) ->
     return rows.groupBy(LIGHTING).agg(
         F.approx_count_distinct("crash_record_id_cv", rsd).cast("double").alias("crashes_est"))
 
+
+# ---- chart points kept per filter pair ----------------------------------------
+
+POINT_KEYS = [DEVICE, LIGHTING, "chart", "label", "label2"]
+
+
+def points_by_filters(weighted: DataFrame) -> DataFrame:
+    """What weighted fact rows add to every chart, per device and lighting condition: ``POINT_KEYS`` and ``value``.
+
+    Values of the same keys from different rows add up, so points of rows that
+    arrive one after another can be summed later. Nothing is filled in or shared out yet.
+    """
+    points = weighted.selectExpr(DEVICE, LIGHTING, f"inline({_chart_points('true', filter_heatmaps=False, charts=DASHBOARD_ORDER)})")
+    injury_charts = [name for name, chart in CHARTS.items() if chart.measure == "injuries"]
+    value = F.sum(F.when(F.col("chart").isin(injury_charts), F.coalesce("injuries", F.lit(0))).otherwise(F.col("people")))
+    return points.groupBy(*POINT_KEYS).agg(value.cast("bigint").alias("value"))
+
+
+def refresh_from_points(points: DataFrame, device: Selection = None, lighting: Selection = None) -> DataFrame:
+    """Every chart for one filter setting, as ``dashboard_refresh`` gives it, from stored chart points."""
+    cond = filter_condition(device, lighting)
+    if cond is not None:
+        points = points.where(F.col("chart").isin(list(HEATMAPS)) | cond)
+    summed = points.groupBy("chart", "label", "label2").agg(F.sum("value").alias("people"))
+    return _point_values(summed.withColumn("injuries", F.col("people")), []).select("chart", "label", "label2", "value", "share")
