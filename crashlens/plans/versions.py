@@ -27,3 +27,9 @@ def one_per_key(rows: DataFrame, key: str) -> DataFrame:
     """One row per ``key``: the greatest, where copies differ."""
     best = rows.groupBy(F.col(key).alias("__key")).agg(F.max(F.struct(*rows.columns)).alias("__best"))
     return best.select("__best.*")
+
+
+# ---- expected-result SQL (DuckDB dialect) ----
+
+_BEST_FIRST_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in ["coalesce(report_type = 'AMENDED', false)", "date_police_notified", *CRASH_COLUMNS])
+CURRENT_VERSIONS_SQL = f"SELECT * FROM crashes QUALIFY row_number() OVER (PARTITION BY crash_record_id ORDER BY {_BEST_FIRST_SQL}) = 1"
