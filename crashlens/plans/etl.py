@@ -36,6 +36,7 @@ from crashlens.plans.load import (
 from crashlens.session import run_folder
 from crashlens.sources.catalog import create_database, create_if_absent
 from crashlens.sources.files import parquet_scan, parquet_sink
+from crashlens.sources.monthly import land_tables_by_month, monthly_tables
 from crashlens.sources.tables import RawTables
 from crashlens.specs import REPORT_INPUT_COLUMNS
 
@@ -121,6 +122,13 @@ def load_and_read_fact(spark: SparkSession, raw_folder: str) -> DataFrame:
     return select_columns(out.read(spark, "person_fact"), FACT_SUMMARY_COLUMNS)
 
 
+def fact_from_months(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Land the raw tables by month, then build the fact from the window's months alone; summary columns."""
+    landing = run_folder(spark, "monthly_landing")
+    land_tables_by_month(RawTables.read(spark, raw_folder), landing)
+    return select_columns(Load(monthly_tables(spark, landing)).fact, FACT_SUMMARY_COLUMNS)
+
+
 def _fact(spark: SparkSession, raw_folder: str) -> DataFrame:
     return Load.read(spark, raw_folder).fact
 

@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.columns import in_window_sql
+from crashlens.operators.buckets import BucketedTable
 from crashlens.operators.cleaning import clean, select_columns
-from crashlens.operators.joins import skew_safe_join
 from crashlens.plans.load import (
     CRASH_VEHICLE_RENAMES_FOR_FACT,
     FACT_SUMMARY_COLUMNS,
@@ -102,25 +102,23 @@ def person_fact_stream(spark: SparkSession, source: str, crash_vehicle: DataFram
                        **kwargs) -> DataFrame:
     """Clean arriving person rows, join them to the static crash-vehicle rows, append fact rows.
 
-    Each micro-batch is joined as a batch DataFrame inside ``foreachBatch``,
-    so it gets the skew-safe join (persons without a vehicle skip the
-    shuffle, a vehicle carrying many persons is salted) and adaptive
-    execution, which streaming plans do not have. Each batch's rows are
-    written to their own ``batch=<id>`` folder in overwrite mode, so a batch
+    The crash-vehicle rows are stored in buckets once per run; each micro-batch
+    then shuffles its own persons only (``BucketedTable``). Each batch's rows
+    are written to their own ``batch=<id>`` folder in overwrite mode, so a batch
     replayed after a restart replaces its own output instead of adding to it.
     Returns the fact table as written so far.
     """
     people = clean(raw_stream(spark, source, "people", **kwargs), PEOPLE_SPEC)
-    right = crash_vehicle.withColumnsRenamed(CRASH_VEHICLE_RENAMES_FOR_FACT)
+    stored = BucketedTable(crash_vehicle.withColumnsRenamed(CRASH_VEHICLE_RENAMES_FOR_FACT), "vehicle_id_cv")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # the join reads it twice, once to find hot keys
-        fact = skew_safe_join(batch, right, "vehicle_id", "vehicle_id_cv", how="left", skewed="left", salt_by="person_id")
-        fact.write.mode("overwrite").parquet(f"{places.output}/batch={batch_id}")
+        batch = batch.persist()  # read again after its vehicles are counted
+        stored.left_join(batch, "vehicle_id").write.mode("overwrite").parquet(f"{places.output}/batch={batch_id}")
         batch.unpersist()
 
     run_until_caught_up(people.writeStream.option("checkpointLocation", places.checkpoint)
                         .foreachBatch(append))
+    stored.drop()
     return spark.read.parquet(places.output).drop("batch")
 
 
