@@ -19,6 +19,12 @@ Remote selection and filtering are passed as options and spliced into
 ``{limit}`` and ``{offset}`` placeholders (URL-encoded). ``file://`` URLs work
 too, which is how stored pages are replayed.
 
+Filters on the DataFrame travel to the feed as well, where they can: equality,
+lists of values and null tests on any column, and comparisons on the columns
+that ``sorted_as_text`` lists, such as ISO timestamps. Spark applies every
+filter again, so a feed that returns more rows does no harm. They are not sent
+if ``limit`` or ``total_rows`` is set, since these count rows before filters.
+
 Usage::
 
     register(spark)
@@ -39,11 +45,24 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    EqualTo,
+    Filter,
+    GreaterThan,
+    GreaterThanOrEqual,
+    In,
+    InputPartition,
+    IsNotNull,
+    IsNull,
+    LessThan,
+    LessThanOrEqual,
+)
 from pyspark.sql.types import StructType
 
 RETRY_STATUS = {429, 500, 502, 503, 504}
@@ -84,6 +103,28 @@ def _text(value) -> str | None:
     return json.dumps(value) if isinstance(value, (dict, list)) else str(value)
 
 
+COMPARISONS = {GreaterThan: ">", GreaterThanOrEqual: ">=", LessThan: "<", LessThanOrEqual: "<="}
+
+
+def where_text(found: Filter, sorted_as_text: frozenset[str] = frozenset()) -> str | None:
+    """The feed's text for a filter, or None if it has none that keeps at least the same rows."""
+    if len(found.attribute if hasattr(found, "attribute") else ()) != 1:
+        return None
+    column, literal = found.attribute[0], lambda value: "'" + value.replace("'", "''") + "'"
+    if isinstance(found, (IsNull, IsNotNull)):
+        return f"{column} IS {'NOT ' if isinstance(found, IsNotNull) else ''}NULL"
+    if isinstance(found, In):
+        values = [v for v in found.value if v is not None]
+        return f"{column} IN ({', '.join(map(literal, values))})" if values and all(isinstance(v, str) for v in values) else None
+    if not isinstance(getattr(found, "value", None), str):
+        return None
+    if isinstance(found, EqualTo):
+        return f"{column} = {literal(found.value)}"
+    if type(found) in COMPARISONS and column in sorted_as_text:
+        return f"{column} {COMPARISONS[type(found)]} {literal(found.value)}"
+    return None
+
+
 class RestPagesReader(DataSourceReader):
     def __init__(self, schema: StructType, options: dict[str, str]):
         self.schema = schema
@@ -93,6 +134,15 @@ class RestPagesReader(DataSourceReader):
         if "{order}" in options.get("page_url", "") and not options.get("order"):
             raise ValueError("set order: pages of an unordered dataset can overlap or leave gaps")
 
+    def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
+        """Add what the feed can filter to ``where``; Spark checks all rows again."""
+        counted = "{where}" in self.options.get("count_url", "") and "{where}" in self.options.get("page_url", "")
+        if counted and not self.options.get("limit") and "total_rows" not in self.options:
+            as_text = frozenset(c.strip() for c in self.options.get("sorted_as_text", "").split(","))
+            own = [f"({self.options['where']})"] if self.options.get("where") else []
+            self.options["where"] = " AND ".join([*own, *filter(None, (where_text(f, as_text) for f in filters))])
+        return filters
+
     def _total_rows(self) -> int:
         if "total_rows" in self.options:
             total = int(self.options["total_rows"])
@@ -146,4 +196,5 @@ def register(spark: SparkSession) -> None:
     standard library there.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(RestPagesSource)

@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from crashlens.sources.rest import RestPagesReader, register
+from crashlens.sources.rest import RestPagesReader, register, where_text
 from pyspark.sql.types import StringType, StructField, StructType
 
 SCHEMA = StructType([StructField("id", StringType()), StructField("v", StringType())])
@@ -59,3 +59,28 @@ def test_a_page_of_another_length_fails(tmp_path):
     reader = RestPagesReader(SCHEMA, {"total_rows": "2", "page_size": "2", "page_url": f"file://{tmp_path}/{{offset}}.json"})
     with pytest.raises(ValueError, match="1 records instead of 2"):
         list(reader.read(reader.partitions()[0]))
+
+
+def test_filters_reach_the_feed(spark, tmp_path):
+    """The feed is stood in for by one folder per filter text, which only a request with exactly that text finds."""
+    register(spark)
+    where = "(v IS NOT NULL) AND v IS NOT NULL AND day IS NOT NULL AND id IS NOT NULL AND v = 'it''s' AND day >= '2023-01'"
+    folder = tmp_path / where
+    folder.mkdir()
+    rows = [{"id": "1", "v": "it's", "day": "2023-02"}, {"id": "2", "v": "other", "day": "2023-02"}]
+    (folder / "0.json").write_text(json.dumps(rows))
+    (folder / "count.json").write_text('[{"count": "2"}]')
+    df = (spark.read.format("rest_pages").schema("id string, v string, day string").option("where", "v IS NOT NULL")
+          .option("page_url", f"file://{tmp_path}/{{where}}/{{offset}}.json").option("count_url", f"file://{tmp_path}/{{where}}/count.json")
+          .option("sorted_as_text", "day").load())
+    found = df.where("v = 'it''s' AND day >= '2023-01' AND id > '0' AND length(v) = 4")
+    assert [r.id for r in found.collect()] == ["1"]  # the second row came along and was filtered here
+
+
+def test_filter_texts():
+    from pyspark.sql.datasource import EqualTo, In, IsNull, LessThan, Not
+    assert where_text(In(("a",), ("x", "y"))) == "a IN ('x', 'y')" and where_text(IsNull(("a",))) == "a IS NULL"
+    for unsupported in (LessThan(("a",), "x"), EqualTo(("a", "b"), "x"), EqualTo(("a",), 1), Not(EqualTo(("a",), "x"))):
+        assert where_text(unsupported) is None
+    reader = RestPagesReader(SCHEMA, {"total_rows": "2", "page_url": "{where}", "count_url": "{where}"})
+    assert list(reader.pushFilters([IsNull(("a",))])) and "where" not in reader.options
