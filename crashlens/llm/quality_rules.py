@@ -16,6 +16,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.llm.text import WHITE_SPACE, as_bytes, code_points, id_and_text, map_batches, read_table
@@ -144,11 +145,13 @@ def keep_clean_documents(docs: DataFrame, text_col: str = "text", chars_col: str
 
 
 def with_texts(batch: pa.RecordBatch, texts: list[bytes], text_col: str, chars_col: str) -> pa.RecordBatch:
-    """The batch with other texts and their lengths."""
+    """The batch with other texts and their lengths. Null texts stay null, and their lengths as they were."""
     columns = dict(zip(batch.schema.names, batch.columns))
-    columns[text_col] = pa.array(texts, pa.binary()).cast(pa.string())
+    missing, made = columns[text_col].is_null(), {text_col: pa.array(texts, pa.binary())}
     if chars_col in columns:
-        columns[chars_col] = pa.array(list(map(code_points, texts))).cast(columns[chars_col].type)
+        made[chars_col] = pa.array(list(map(code_points, texts)), pa.int64())
+    for name, values in made.items():
+        columns[name] = pc.if_else(missing, columns[name], values.cast(columns[name].type))
     return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 

@@ -29,4 +29,6 @@ def test_learned_tags_find_what_no_pattern_names(make_docs, odd_texts):
     assert found == {1: [(9, 9 + len(unseen), "tagged")], 2: [], 3: []}
     assert redact_secrets(new, tagger).where("doc_id = 1").first().text == "ä my key [SECRET] is here"
     assert find_secrets(make_docs(odd_texts), tagger).count() == len(odd_texts)
+    redacted = redact_secrets(make_docs(odd_texts), tagger).collect()
+    assert [(r.text, r.n_chars) for r in redacted] == [(t, None if t is None else len(t)) for _, t in odd_texts]
     assert redact_secrets(make_docs([]), train_tagger(make_docs([]))).count() == 0
