@@ -72,20 +72,25 @@ def source_key(source_col: str):
     return F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
 
 
-def source_epochs(sizes: DataFrame, how: Mixture) -> DataFrame:
-    """For every source its tokens, weight, epochs, and the random place at which its last, partial epoch ends."""
+def source_epochs(sizes: DataFrame, how: Mixture, folder: str) -> DataFrame:
+    """For every source its tokens, weight, epochs, and the random place at which its last, partial epoch ends.
+
+    The sources' epochs are written under ``folder`` first: a stored table's size is known, so Spark sends a small
+    one to all tasks and doesn't gather a large source's documents in one.
+    """
     totals = sizes.groupBy("source").agg(F.sum("tokens").alias("source_tokens"))
     every = totals.agg(F.sum("source_tokens")).first()[0] or 0
     shares = totals.withColumn("share", F.col("source_tokens") / F.lit(float(every or 1)))
     power = exponent(shares, how)
     norm, least = shares.agg(F.sum(F.pow("share", F.lit(power))), F.min(F.pow("share", F.lit(power - 1)))).first()
     scale = every and (how.budget_tokens / every / norm if how.budget_tokens else 1 / least)
-    epochs = shares.select(
+    shares.select(
         "source",
         "source_tokens",
         (F.pow("share", F.lit(power)) / F.lit(norm or 1.0)).alias("weight"),
         F.round(F.pow("share", F.lit(power - 1)) * F.lit(float(scale)), 9).alias("epochs"),
-    )
+    ).coalesce(1).write.parquet(f"{folder}/weights")
+    epochs = sizes.sparkSession.read.parquet(f"{folder}/weights")
     # Where the partial epoch meets its budget: first among 1024 ranges of places, then among 1024 parts of that range.
     due = (F.col("epochs") - F.floor("epochs")) * F.col("source_tokens")
     placed = sizes.join(epochs, "source").select("source", "tokens", due.alias("due"), draw("id", F.floor("epochs"), how.seed).alias("place"))
@@ -118,7 +123,7 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     tokens = (F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)) + 1).cast("long")
     docs = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("id"), source_key(source_col).alias("source"), tokens.alias("tokens"))
     docs.select("id", "source", "tokens").write.parquet(f"{folder}/sizes")
-    source_epochs(spark.read.parquet(f"{folder}/sizes"), how).coalesce(1).write.parquet(f"{folder}/epochs")
+    source_epochs(spark.read.parquet(f"{folder}/sizes"), how, folder).coalesce(1).write.parquet(f"{folder}/epochs")
     plan = spark.read.parquet(f"{folder}/epochs").select("source", "epochs", "end_part", "source_tokens")
     total = plan.agg(F.sum(F.col("epochs") * F.col("source_tokens"))).first()[0] or 0
     blocks = math.ceil(total / how.block_tokens)
