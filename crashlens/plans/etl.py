@@ -19,9 +19,10 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.functions.columns import in_window_sql
 from crashlens.operators.cleaning import filter_multi_select, select_columns
 from crashlens.plans.load import (
     FACT_CTES_SQL,
@@ -34,14 +35,15 @@ from crashlens.plans.load import (
     person_fact,
 )
 from crashlens.session import run_folder
-from crashlens.sources.catalog import create_database, create_if_absent
+from crashlens.sources.catalog import create_database, create_if_absent, drop_if_exists
 from crashlens.sources.files import parquet_scan, parquet_sink
 from crashlens.sources.monthly import land_tables_by_month, monthly_tables
 from crashlens.sources.tables import RawTables
-from crashlens.specs import REPORT_INPUT_COLUMNS
+from crashlens.specs import RAW_TABLES, REPORT_INPUT_COLUMNS, WINDOW_COLUMN, WINDOW_END, WINDOW_START
 
 LOAD_TABLES = ("landing/crashes", "landing/crash_units", "landing/crash_people", "clean_crash",
-               "clean_vehicle", "clean_people", "crash_vehicle", "person_fact")
+               "clean_vehicle", "clean_people", "crash_vehicle", "person_fact", "row_counts")
+ROW_COUNTS_SCHEMA = "dataset string, raw_rows long, window_rows long, clean_rows long"
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,13 @@ def _store_all(spark: SparkSession, out: LoadOutput, tables: dict[str, DataFrame
         return {name: f.result() for name, f in futures.items()}
 
 
+def _counted(tables: dict[str, DataFrame], **counts) -> tuple[dict[str, DataFrame], dict[str, Observation]]:
+    """The tables with counts that Spark takes while they are written, and where to read these afterwards."""
+    seen = {name: Observation() for name in tables}
+    columns = [column.alias(name) for name, column in counts.items()]
+    return {name: df.observe(seen[name], *columns) for name, df in tables.items()}, seen
+
+
 def register_tables(spark: SparkSession, out: LoadOutput, database: str) -> None:
     """Make every stored table of a load a catalog table of ``database`` (replacing earlier entries).
 
@@ -77,7 +86,7 @@ def register_tables(spark: SparkSession, out: LoadOutput, database: str) -> None
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for table in LOAD_TABLES:
         name = f"`{database}`.`{table.replace('/', '_')}`"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        drop_if_exists(spark, f"{database}.{table.replace('/', '_')}")
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{out.path(table)}'")
 
 
@@ -94,23 +103,32 @@ def load_raw(spark: SparkSession, raw_tables: RawTables, out_folder: str,
     written as concurrent jobs, so their tasks share the cluster instead of
     queueing behind each other's job overheads. Fails if a kept row breaks a
     strict integer cast (the clean tables are written in full, so every row
-    is checked). With ``database``, the stored tables are also registered as
-    catalog tables of that database. No temporary tables are created: the
-    renames the joins need happen inside the plans.
+    is checked). ``row_counts`` holds each dataset's rows as delivered, in the
+    window and kept, counted by the writes themselves. With ``database``, the
+    stored tables are also registered as catalog tables of that database. No
+    temporary tables are created: the renames the joins need happen inside the
+    plans.
     """
     out = LoadOutput(out_folder)
     raw = raw_tables.as_text()
-    landed = _store_all(spark, out, {
-        "landing/crashes": raw.crashes, "landing/crash_units": raw.units, "landing/crash_people": raw.people,
-    })
-    clean = _store_all(spark, out, {
+    landings, landed_counts = _counted(
+        {"landing/crashes": raw.crashes, "landing/crash_units": raw.units, "landing/crash_people": raw.people},
+        raw_rows=F.count(F.lit(1)), window_rows=F.count_if(F.expr(in_window_sql(WINDOW_COLUMN, WINDOW_START, WINDOW_END))))
+    landed = _store_all(spark, out, landings)
+    cleaned, clean_counts = _counted({
         "clean_crash": clean_crash(landed["landing/crashes"]),
         "clean_vehicle": clean_vehicle(landed["landing/crash_units"]),
         "clean_people": clean_people(landed["landing/crash_people"]),
-    })
+    }, clean_rows=F.count(F.lit(1)))
+    clean = _store_all(spark, out, cleaned)
+    counts = [{"dataset": dataset} | landed_counts[f"landing/{table}"].get | clean_counts[f"clean_{dataset}"].get
+              for dataset, table in RAW_TABLES.items()]
     crashes, vehicles, people = clean["clean_crash"], clean["clean_vehicle"], clean["clean_people"]
-    crash_vehicle = _store(spark, crash_vehicle_join(crashes, vehicles), out, "crash_vehicle")
-    _store(spark, person_fact(people, crash_vehicle), out, "person_fact")
+    joined = _store_all(spark, out, {
+        "row_counts": spark.createDataFrame(counts, ROW_COUNTS_SCHEMA).coalesce(1),
+        "crash_vehicle": crash_vehicle_join(crashes, vehicles),
+    })
+    _store(spark, person_fact(people, joined["crash_vehicle"]), out, "person_fact")
     if database is not None:
         register_tables(spark, out, database)
     return out
@@ -122,6 +140,11 @@ def load_and_read_fact(spark: SparkSession, raw_folder: str) -> DataFrame:
     return select_columns(out.read(spark, "person_fact"), FACT_SUMMARY_COLUMNS)
 
 
+def counts_of_load(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Run the whole load and return the row counts that its writes took, without reading a table again."""
+    return run_load(spark, raw_folder, run_folder(spark, "load")).read(spark, "row_counts")
+
+
 def fact_from_months(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Land the raw tables by month, then build the fact from the window's months alone; summary columns."""
     landing = run_folder(spark, "monthly_landing")

@@ -37,6 +37,24 @@ def drop_if_exists(spark: SparkSession, table: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
 
 
+def replace_table(df: DataFrame, table: str) -> str | None:
+    """Store ``df`` as ``table`` and keep what the table held; returns the name of that copy, or None without an earlier table.
+
+    The new rows are stored in full under a name of their own first, so a write
+    that fails leaves the table as it was. Only the latest earlier version is
+    kept, as ``<table>_previous``.
+    """
+    spark, following, previous = df.sparkSession, f"{table}_next", f"{table}_previous"
+    drop_if_exists(spark, following)
+    create_if_absent(df, following)
+    existed = spark.catalog.tableExists(table)
+    if existed:
+        table_copy(spark, table, previous)
+        drop_if_exists(spark, table)
+    spark.sql(f"ALTER TABLE {_quote(following)} RENAME TO {_quote(table)}")
+    return previous if existed else None
+
+
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create a database whose tables live under ``location``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)} LOCATION '{location}'")

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from crashlens.plans import etl as E
 from crashlens.plans import ingest as I
+from crashlens.plans.audits import ROW_COUNTS_SQL
 from crashlens.plans.load import CLEAN_VEHICLE_SQL, PERSON_FACT_SUMMARY_SQL, Load
 from crashlens.sources import json_pages as J
-from crashlens.sources.catalog import create_if_absent, drop_if_exists
+from crashlens.sources.catalog import create_database, create_if_absent, drop_if_exists, replace_table
 from crashlens.sources.files import json_array_files, parquet_sink, raw_append, raw_landing_scan
-from crashlens.sources.tables import read_table
+from crashlens.sources.tables import RawTables, read_table
 from tests.conftest import assert_same_rows, duck, rows_of
 
 CASES = [
@@ -114,6 +115,25 @@ def test_create_if_absent_keeps_existing(spark, tmp_path):
     assert not spark.catalog.tableExists("t_cia.fact")
 
 
+def test_replaced_table_keeps_its_earlier_version(spark, tmp_path):
+    create_database(spark, "t_replace", str(tmp_path / "db"))
+    rows = lambda name: [r.x for r in spark.table(name).collect()]
+    assert replace_table(spark.range(1).selectExpr("1 AS x"), "t_replace.fact") is None
+    for x in (2, 3):
+        assert replace_table(spark.range(1).selectExpr(f"{x} AS x"), "t_replace.fact") == "t_replace.fact_previous"
+        assert (rows("t_replace.fact"), rows("t_replace.fact_previous")) == ([x], [x - 1])
+    with pytest.raises(Exception, match="broken"):
+        replace_table(spark.range(1).selectExpr("raise_error('broken') AS x"), "t_replace.fact")
+    assert (rows("t_replace.fact"), rows("t_replace.fact_previous")) == ([3], [2])
+
+
+def test_load_counts_its_rows_while_writing(spark, sf001, tmp_path):
+    assert_same_rows(E.counts_of_load(spark, sf001), duck(sf001), ROW_COUNTS_SQL)
+    raw = RawTables.read(spark, sf001)
+    empty = E.load_raw(spark, RawTables(*(df.where("false") for df in raw.by_dataset().values())), str(tmp_path / "empty"))
+    assert sorted(map(tuple, empty.read(spark, "row_counts").collect())) == [("crash", 0, 0, 0), ("people", 0, 0, 0), ("vehicle", 0, 0, 0)]
+
+
 def test_load_is_idempotent(spark, sf0001, tmp_path):
     out = str(tmp_path / "load")
     first = E.run_load(spark, sf0001, out)
