@@ -4,15 +4,18 @@ The patterns find well-known forms. The random field tags every word of a line
 as begin, inside or outside of a secret from the word's shape, the words next
 to it and how much of the document is made of odd words, and so finds secrets
 that no pattern names. It learns from lines in which the patterns found
-something, and lines in which they didn't.
+something, and lines in which they didn't. Half of these lines hide the words
+next to the secret, so that a secret is also found without a telltale word.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
+from itertools import accumulate, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -57,8 +60,8 @@ def pattern_spans(text: bytes) -> list[Span]:
 class Training:
     """Bounds of the sample that the random field learns from, and its fitting."""
 
-    documents: int = 150  # with a pattern's match, and as many of any kind
-    document_chars: int = 100_000
+    documents: int = 150  # different texts with a pattern's match, and as many of any kind
+    lines: int = 600  # pieces of these texts with a match, and as many without
     line_words: int = 12  # words on either side of a match
     steps: int = 80
     rate: float = 0.1
@@ -154,36 +157,32 @@ class Tagger:
         return [(a, b, "tagged") for a, b in found]
 
 
-def labelled_lines(text: bytes, reach: int) -> list[tuple[list[bytes], list[int]]]:
-    """Words and tags around the value of each pattern match, or of one stretch if there is none."""
+Line = tuple[list[bytes], list[int], int]  # words, their tags, and the oddness of the document
+
+
+def labelled_lines(text: bytes, reach: int) -> Iterator[Line]:
+    """The words around the value of each pattern match, or around the middle of a text without one."""
     spans = [(m.start(2), m.end(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans = sorted(spans + [(a, b) for a, b, kind in pattern_spans(text) if kind != "assign"])
-    words = [(m.start(), m.end()) for m in WORD.finditer(text)]
-    tags, end = np.zeros(len(words), int), -1
-    starts = np.array([a for a, _ in words])
-    ends = np.array([b for _, b in words])
-    places = []
+    places = np.array([m.span() for m in WORD.finditer(text)]).reshape(-1, 2)
+    if not len(places):
+        return
+    words, tags, middles, end = text.split(), np.zeros(len(places), int), [], -1
     for a, b in spans:
-        if a < end:
-            continue
-        first, last = int(np.searchsorted(ends, a, "right")), int(np.searchsorted(starts, b, "left"))
-        tags[first:last] = INSIDE
-        tags[first] = BEGIN
-        places.append((first + last) // 2)
-        end = b
-    if not places:
-        places = [len(words) // 2]
-    return [([text[a:b] for a, b in words[max(0, p - reach) : p + reach]], tags[max(0, p - reach) : p + reach].tolist()) for p in places[:4] if words]
-
-
-def fit_tagger(texts: list[bytes], how: Training = Training()) -> Tagger:
-    """Fit the random field to the texts by gradient ascent of the tags' likelihood."""
-    lines, documents = [], []
-    for text in texts:
-        own = labelled_lines(text, how.line_words)
-        lines += own
-        words = text.split()
-        documents += [oddness(sum(any(map(word.__contains__, DIGITS)) for word in words) / max(1, len(words)))] * len(own)
+        if a >= end:
+            first, last = int(np.searchsorted(places[:, 1], a, "right")), int(np.searchsorted(places[:, 0], b, "left"))
+            tags[first:last] = INSIDE
+            tags[first] = BEGIN
+            middles.append((first + last) // 2)
+            end = b
+    odd = oddness(sum(any(map(word.__contains__, DIGITS)) for word in words) / len(words))
+    for p in middles or [len(words) // 2]:
+        yield words[max(0, p - reach) : p + reach], tags[max(0, p - reach) : p + reach].tolist(), odd
+
+
+def fit_tagger(sample: list[Line], how: Training = Training()) -> Tagger:
+    """Fit the random field to labelled lines by gradient ascent of the tags' likelihood."""
+    lines, documents = [(words, tags) for words, tags, _ in sample], [odd for *_, odd in sample]
     near = {w for words, tags in lines for k, w in enumerate(words) if any(tags[max(0, k - 1) : k + 2])}
     tagger = Tagger({w: k for k, w in enumerate(sorted(w for w in near if w.isalpha() or len(w) < 3), 1)})
     if not any(any(tags) for _, tags in lines):
@@ -252,24 +251,47 @@ def tag_chances(scores: np.ndarray, order: np.ndarray, real: np.ndarray) -> tupl
 
 
 def train_tagger(docs: DataFrame, text_col: str = "text", how: Training = Training()) -> Tagger:
-    """Fit the random field to a bounded sample: ``how.documents`` texts with a secret's usual words, and as many of any kind."""
-    texts = docs.select(F.encode(F.substring(text_col, 1, how.document_chars), "UTF-8").alias("text")).where("text IS NOT NULL")
-    likely = texts.where(F.col("text").cast("string").rlike(r"(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"))
-    return fit_tagger([bytes(r[0]) for r in likely.limit(how.documents).collect() + texts.limit(how.documents).collect()], how)
+    """Fit the random field to a bounded sample of lines around the patterns' matches, and of lines without any.
+
+    Texts and lines are chosen by their hashes among all, so neither the order
+    of rows nor the number of a text's copies matters. Texts are read whole, in
+    their tasks; only the chosen lines leave these.
+    """
+    texts = docs.select(F.col(text_col).cast("string").alias("text")).where("text != ''").withColumn("name", F.xxhash64("text"))
+    likely = F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
+    names = texts.select("name", likely.alias("likely")).distinct()
+    chosen = [names.where(rows).orderBy("name").limit(how.documents) for rows in ("likely", "true")]
+    wanted = [r.name for r in chosen[0].union(chosen[1]).collect()]
+
+    def make():
+        def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+            found = [line for text in as_bytes(batch.column("text")) for line in labelled_lines(text, how.line_words)]
+            columns = zip(*found) if found else ([], [], [])
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["words", "tags", "odd"])
+
+        kinds = pa.list_(pa.binary()), pa.list_(pa.int32()), pa.int32()
+        return step
+
+    lines = map_batches(texts.where(F.col("name").isin(wanted)).select("text"), make, "words array<binary>, tags array<int>, odd int").distinct()
+    tagged, order = F.array_max("tags") > OUTSIDE, (F.xxhash64("words"), "words", "tags", "odd")
+    parts = [lines.where(rows).orderBy(*order).limit(how.lines) for rows in (tagged, ~tagged)]
+    return fit_tagger([(list(map(bytes, r.words)), r.tags, r.odd) for r in parts[0].union(parts[1]).collect()], how)
 
 
 def all_spans(text: bytes, tagger: Tagger, scores: ShapeScores) -> list[Span]:
     """The patterns' spans and, outside of these, the tagged ones; in order, as byte places."""
-    found = pattern_spans(text)
-    found += [s for s in tagger.spans(text, scores) if not any(s[0] < b and a < s[1] for a, b, _ in found)]
-    return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
+    order = lambda span: (span[0], KINDS.index(span[2]))
+    found, tagged = sorted(pattern_spans(text), key=order), tagger.spans(text, scores)
+    starts, reached = [a for a, *_ in found], list(accumulate((b for _, b, _ in found), max, initial=0))
+    return sorted(found + [s for s in tagged if reached[bisect_left(starts, s[1])] <= s[0]], key=order)
 
 
 def in_characters(text: bytes, spans: list[Span]) -> list[Span]:
     """Byte spans as spans of code points."""
-    if text.isascii():
+    if text.isascii() or not spans:
         return spans
-    return [(len(text[:a].decode("utf-8", "replace")), len(text[:b].decode("utf-8", "replace")), kind) for a, b, kind in spans]
+    before = np.concatenate(([0], np.cumsum(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)))
+    return [(int(before[a]), int(before[b]), kind) for a, b, kind in spans]
 
 
 def find_secrets(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
