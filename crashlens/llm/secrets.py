@@ -14,13 +14,14 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate, repeat
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.quality_rules import with_texts
@@ -60,7 +61,7 @@ def pattern_spans(text: bytes) -> list[Span]:
 class Training:
     """Bounds of the sample that the random field learns from, and its fitting."""
 
-    documents: int = 150  # different texts with a pattern's match, and as many of any kind
+    documents: int = 150  # different texts with a pattern's match, and as many without
     lines: int = 600  # pieces of these texts with a match, and as many without
     line_words: int = 12  # words on either side of a match
     steps: int = 80
@@ -139,8 +140,10 @@ class Tagger:
         if not words:
             return []
         emissions = self.emissions(words, shapes, scores)
-        bonus = 2 * max(0.0, float(self.order.max() - self.order[OUTSIDE, OUTSIDE]))
-        hopeful = np.maximum(emissions[:, BEGIN], emissions[:, INSIDE]) - emissions[:, OUTSIDE] + bonus > 0
+        # The most that each tag's place in the order can add, and that ending a secret can.
+        gains = self.order - self.order[OUTSIDE, OUTSIDE]
+        begin, inside, leave = gains[:, BEGIN].max(), gains[BEGIN:, INSIDE].max(), max(0.0, gains[BEGIN:, OUTSIDE].max())
+        hopeful = np.maximum(emissions[:, BEGIN] + begin, emissions[:, INSIDE] + inside) - emissions[:, OUTSIDE] + leave > 0
         if not hopeful.any():
             return []
         found, at, place = [], 0, 0
@@ -258,10 +261,13 @@ def train_tagger(docs: DataFrame, text_col: str = "text", how: Training = Traini
     their tasks; only the chosen lines leave these.
     """
     texts = docs.select(F.col(text_col).cast("string").alias("text")).where("text != ''").withColumn("name", F.xxhash64("text"))
-    likely = F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
-    names = texts.select("name", likely.alias("likely")).distinct()
-    chosen = [names.where(rows).orderBy("name").limit(how.documents) for rows in ("likely", "true")]
-    wanted = [r.name for r in chosen[0].union(chosen[1]).collect()]
+    # The slow expression only sees texts that hold one of its words.
+    telltale = reduce(or_, (F.contains(F.lower("text"), F.lit(word.decode())) for word in ASSIGN_WORDS))
+    assigned = telltale & F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]")
+    likely = assigned | F.contains("text", F.lit("AKIA")) | F.col("text").rlike("[0-9a-f]{24}")
+    place = F.row_number().over(Window.partitionBy("likely").orderBy("name"))
+    names = texts.select("name", likely.alias("likely")).distinct().withColumn("place", place).where(F.col("place") <= how.documents)
+    wanted = [r.name for r in names.collect()]
 
     def make():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
