@@ -61,7 +61,7 @@ def pattern_spans(text: bytes) -> list[Span]:
 class Training:
     """Bounds of the sample that the random field learns from, and its fitting."""
 
-    documents: int = 150  # different texts with a pattern's match, and as many without
+    documents: int = 150  # different texts with a pattern's match, and as many of any kind
     lines: int = 600  # pieces of these texts with a match, and as many without
     line_words: int = 12  # words on either side of a match
     steps: int = 80
@@ -267,7 +267,9 @@ def train_tagger(docs: DataFrame, text_col: str = "text", how: Training = Traini
     likely = assigned | F.contains("text", F.lit("AKIA")) | F.col("text").rlike("[0-9a-f]{24}")
     place = F.row_number().over(Window.partitionBy("likely").orderBy("name"))
     names = texts.select("name", likely.alias("likely")).distinct().withColumn("place", place).where(F.col("place") <= how.documents)
-    wanted = [r.name for r in names.collect()]
+    # The first of all texts are among the first of both kinds.
+    first = sorted(names.collect(), key=lambda r: r.name)
+    wanted = [r.name for k, r in enumerate(first) if r.likely or k < how.documents]
 
     def make():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
