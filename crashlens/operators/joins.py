@@ -18,8 +18,9 @@ vehicle at all. A plain shuffle join sends every row of one key to one task.
 * rows whose key is null match nothing. In a left join they stay, each under a
   salt of its own, so they spread over all tasks.
 
-The plan is the same at every size. Adaptive query execution stays free to turn
-the join into a broadcast when the other side turns out small at run time.
+The plan is the same at every size: both sides are shuffled and merged. Spark
+would choose a broadcast by the size of the files, of which a few key columns are
+a small part, and so send a whole table of keys through the driver.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ def skew_safe_join(left: DataFrame, right: DataFrame, left_key: str, right_key:
     out_cols = [q(c) for c in left.columns + right.columns]
     same_key = F.col(left_key) == F.col(right_key)
     if skewed == "none":
-        return left.join(right, same_key, how).selectExpr(*out_cols)
+        return left.join(right.hint("merge"), same_key, how).selectExpr(*out_cols)
     if salt_by is None:
         raise ValueError("name the column to salt by")
 
@@ -88,7 +89,7 @@ def skew_safe_join(left: DataFrame, right: DataFrame, left_key: str, right_key:
 
     left_t = salted(left, left_key, skewed == "left", _LSALT, f"{_BUCKETS} IS NOT NULL AS {_LHOT}")
     right_t = salted(right, right_key, skewed == "right", _RSALT)
-    joined = left_t.join(right_t, same_key & (F.col(_LSALT) == F.col(_RSALT)), how)
+    joined = left_t.join(right_t.hint("merge"), same_key & (F.col(_LSALT) == F.col(_RSALT)), how)
     if skewed == "right" and how == "left":
         # A hot key always exists on the right, so every replica of a left row
         # that found no partner in its bucket is an artefact of the salting.

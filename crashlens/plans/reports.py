@@ -107,7 +107,8 @@ class JoinedFact(FactRows):
             F.col("vehicle_id_cv").alias("__cv_key"), *[c for c in cv_cols if c != "vehicle_id_cv"],
             *(["vehicle_id_cv"] if "vehicle_id_cv" in cv_cols else []),
         ).agg(F.count(F.lit(1)).alias("__m"), F.sum("injuries_total").alias("__inj"))
-        joined = persons.join(units, F.col("vehicle_id") == F.col("__cv_key"), "left")
+        # merged, not broadcast: both sides have a row for every vehicle
+        joined = persons.join(units.hint("merge"), F.col("vehicle_id") == F.col("__cv_key"), "left")
         return joined.select(
             *columns,
             (F.col("__n") * F.coalesce(F.col("__m"), F.lit(1))).cast("bigint").alias(PEOPLE),
