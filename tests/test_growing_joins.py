@@ -10,6 +10,7 @@ from crashlens.specs import RAW_TABLES, stored_schema
 JOBS = [
     D.distinct_crashes_by_lighting,
     D.filter_choices,
+    D.totals_by_filter_pair,
 ]
 
 
