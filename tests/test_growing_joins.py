@@ -11,6 +11,7 @@ JOBS = [
     D.distinct_crashes_by_lighting,
     D.filter_choices,
     D.totals_by_filter_pair,
+    D.heatmap_extents,
 ]
 
 
