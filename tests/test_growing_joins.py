@@ -12,6 +12,7 @@ JOBS = [
     D.filter_choices,
     D.totals_by_filter_pair,
     D.heatmap_extents,
+    D.injuries_by_road_defect,
 ]
 
 
