@@ -13,6 +13,7 @@ JOBS = [
     D.totals_by_filter_pair,
     D.heatmap_extents,
     D.injuries_by_road_defect,
+    D.injuries_by_severity,
 ]
 
 
