@@ -14,6 +14,7 @@ JOBS = [
     D.heatmap_extents,
     D.injuries_by_road_defect,
     D.injuries_by_severity,
+    D.injuries_by_street_direction,
 ]
 
 
