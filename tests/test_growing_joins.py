@@ -15,6 +15,7 @@ JOBS = [
     D.injuries_by_road_defect,
     D.injuries_by_severity,
     D.injuries_by_street_direction,
+    D.injuries_by_weather,
 ]
 
 
