@@ -16,6 +16,7 @@ JOBS = [
     D.injuries_by_severity,
     D.injuries_by_street_direction,
     D.injuries_by_weather,
+    D.lighting_by_month,
 ]
 
 
