@@ -17,6 +17,7 @@ JOBS = [
     D.injuries_by_street_direction,
     D.injuries_by_weather,
     D.lighting_by_month,
+    D.lighting_by_weekday,
 ]
 
 
