@@ -55,9 +55,10 @@ def secondary_crashes(crashes: DataFrame, hours: float = 2, metres: float = 1600
 
     half = "pow(sin(radians(lat - lat0) / 2), 2) + cos(radians(lat)) * cos(radians(lat0)) * pow(sin(radians(lon - lon0) / 2), 2)"
     close = f"clock > clock0 AND clock - clock0 <= {hours} * 3600000000 AND {2 * EARTH_RADIUS} * asin(least(1, sqrt({half}))) <= {metres}"
-    followed = later.join(earlier, list(reach)).where(close).groupBy("lat", "lon", "clock").agg(
+    # merged, not broadcast: every side has a row for about every crash
+    followed = later.join(earlier.hint("merge"), list(reach)).where(close).groupBy("lat", "lon", "clock").agg(
         F.sum("n").alias("earlier_crashes"), F.min(F.struct("clock0", "first_id")).alias("first"))
-    return found.join(followed, ["lat", "lon", "clock"]).select(
+    return found.join(followed.hint("merge"), ["lat", "lon", "clock"]).select(
         "crash_record_id", "earlier_crashes", F.col("first.first_id").alias("first_crash_id"),
         ((F.col("clock") - F.col("first.clock0")) / 60e6).alias("minutes_after"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from crashlens.plans import dashboard as D
+from crashlens.plans.secondary import secondary_crash_list
 from crashlens.specs import RAW_TABLES, stored_schema
 
 JOBS = [
@@ -18,6 +19,7 @@ JOBS = [
     D.injuries_by_weather,
     D.lighting_by_month,
     D.lighting_by_weekday,
+    secondary_crash_list,
 ]
 
 
