@@ -20,6 +20,7 @@ JOBS = [
     D.lighting_by_month,
     D.lighting_by_weekday,
     secondary_crash_list,
+    D.injury_share_by_lighting,
 ]
 
 
