@@ -21,6 +21,7 @@ JOBS = [
     D.lighting_by_weekday,
     secondary_crash_list,
     D.injury_share_by_lighting,
+    D.injuries_by_hour,
 ]
 
 
