@@ -150,7 +150,7 @@ def unmatched_people(load: Load) -> DataFrame:
         F.col("vehicle_id").alias("__vid")).distinct()
     joined_ids = crash_vehicle_pairs(load.crashes, load.vehicles).select(
         F.col("vehicle_id").alias("__jvid")).distinct()
-    ids = clean_ids.join(joined_ids, F.col("__vid") == F.col("__jvid"), "left").select(
+    ids = clean_ids.join(joined_ids.hint("merge"), F.col("__vid") == F.col("__jvid"), "left").select(
         "__vid", F.col("__jvid").isNotNull().alias("__reaches_crash"))
     tagged = skew_safe_join(people, ids, "vehicle_id", "__vid", how="left", salt_by="person_id")
     reason = (F.when(F.col("vehicle_id").isNull(), "no_vehicle_id")

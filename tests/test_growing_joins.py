@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from crashlens.plans import dashboard as D
+from crashlens.plans.audits import unmatched_people_job
 from crashlens.plans.secondary import secondary_crash_list
 from crashlens.specs import RAW_TABLES, stored_schema
 
@@ -22,6 +23,7 @@ JOBS = [
     secondary_crash_list,
     D.injury_share_by_lighting,
     D.injuries_by_hour,
+    unmatched_people_job,
 ]
 
 
