@@ -24,6 +24,7 @@ JOBS = [
     D.injury_share_by_lighting,
     D.injuries_by_hour,
     unmatched_people_job,
+    D.persons_by_sex,
 ]
 
 
