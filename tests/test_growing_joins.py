@@ -25,6 +25,7 @@ JOBS = [
     D.injuries_by_hour,
     unmatched_people_job,
     D.persons_by_sex,
+    D.persons_by_type_and_injury,
 ]
 
 
