@@ -26,6 +26,7 @@ JOBS = [
     unmatched_people_job,
     D.persons_by_sex,
     D.persons_by_type_and_injury,
+    D.persons_by_vehicle_defect,
 ]
 
 
