@@ -27,6 +27,7 @@ JOBS = [
     D.persons_by_sex,
     D.persons_by_type_and_injury,
     D.persons_by_vehicle_defect,
+    D.persons_by_contact_point,
 ]
 
 
