@@ -28,6 +28,7 @@ JOBS = [
     D.persons_by_type_and_injury,
     D.persons_by_vehicle_defect,
     D.persons_by_contact_point,
+    D.persons_by_vehicle_type,
 ]
 
 
