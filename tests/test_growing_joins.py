@@ -29,6 +29,7 @@ JOBS = [
     D.persons_by_vehicle_defect,
     D.persons_by_contact_point,
     D.persons_by_vehicle_type,
+    D.persons_by_vehicle_year,
 ]
 
 
