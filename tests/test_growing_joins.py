@@ -30,6 +30,7 @@ JOBS = [
     D.persons_by_contact_point,
     D.persons_by_vehicle_type,
     D.persons_by_vehicle_year,
+    D.crash_fanout,
 ]
 
 
