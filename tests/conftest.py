@@ -58,7 +58,7 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
-TABLES = ["crashes", "crash_units", "crash_people", "api_pages", "filter_selections",
+TABLES = ["crashes", "crash_units", "crash_people", "crash_deliveries", "api_pages", "filter_selections",
           "customer", "orders", "lineitem"]
 
 
