@@ -8,9 +8,10 @@ vehicle at all. A plain shuffle join sends every row of one key to one task.
 ``skew_safe_join`` keeps the plan declarative and exact:
 
 * keys holding more than ``rows_per_task`` rows on the skewed side, and more
-  than a ten-thousandth of all its rows, are found with one partial
-  aggregation. There are fewer than 10,000 of them at any size of data, so
-  their broadcast is bounded. Each has a bucket count that grows with its rows;
+  than a ten-thousandth of all its rows, are found by counting groups of keys
+  first, and then the keys of the large groups alone. There are fewer than
+  10,000 of them at any size of data, so their broadcast is bounded. Each has a
+  bucket count that grows with its rows;
 * rows of a hot key are salted by a hash of the record's own id on the skewed
   side, and the other side's rows for that key are replicated once per bucket,
   so a hot key is spread over many tasks while every matching pair is produced
@@ -33,8 +34,10 @@ from crashlens.operators.cleaning import rename_columns
 
 ROWS_PER_TASK = 1_000_000
 MAX_HOT_KEYS = 10_000  # follows from the least share of rows that makes a key hot
+KEY_GROUPS = 4 * MAX_HOT_KEYS  # so many that a group without a hot key is seldom large
 
 _HOT_KEY = "__hot_key"
+_GROUP = "__hot_key_group"
 _BUCKETS = "__hot_buckets"
 _LSALT = "__left_salt"
 _RSALT = "__right_salt"
@@ -45,11 +48,15 @@ def hot_keys(df: DataFrame, key: str, *, rows_per_task: int = ROWS_PER_TASK) ->
     """Keys too large for one task, with the number of buckets to spread them over.
 
     Fewer than ``MAX_HOT_KEYS`` keys can each hold more than that part of all
-    rows, so the result is safe to broadcast.
+    rows, so the result is safe to broadcast. A hot key makes its group large,
+    so keys of other groups need no count of their own and are not shuffled.
     """
     keys = df.where(F.col(key).isNotNull()).select(F.col(key).alias(_HOT_KEY))
-    least = keys.select(F.greatest(F.lit(rows_per_task), F.count(F.lit(1)) / MAX_HOT_KEYS)).scalar()
-    counts = keys.groupBy(_HOT_KEY).count()
+    group = F.pmod(F.xxhash64(_HOT_KEY), F.lit(KEY_GROUPS))
+    groups = keys.groupBy(group.alias(_GROUP)).count()
+    least = groups.select(F.greatest(F.lit(rows_per_task), F.sum("count") / MAX_HOT_KEYS)).scalar()
+    large = F.broadcast(groups.where(F.col("count") > least).select(_GROUP))
+    counts = keys.join(large, group == F.col(_GROUP), "left_semi").groupBy(_HOT_KEY).count()
     return counts.where(F.col("count") > least).select(
         _HOT_KEY, F.ceil(F.col("count") / F.lit(rows_per_task)).cast("int").alias(_BUCKETS))
 

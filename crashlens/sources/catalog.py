@@ -21,11 +21,13 @@ def create_if_absent(df: DataFrame, table: str, path: str | None = None) -> bool
     """Store ``df`` as ``table`` unless a table of that name exists; returns whether it wrote.
 
     An existing table is left exactly as it is, even if its rows are stale.
+    Rows are packed with zstd, since the long hexadecimal ids of crashes hardly
+    shrink under Spark's default.
     """
     spark = df.sparkSession
     if spark.catalog.tableExists(table):
         return False
-    writer = df.write.mode("ignore")
+    writer = df.write.mode("ignore").option("compression", "zstd")
     if path is not None:
         writer = writer.option("path", path)
     writer.saveAsTable(table)
@@ -38,19 +40,19 @@ def drop_if_exists(spark: SparkSession, table: str) -> None:
 
 
 def replace_table(df: DataFrame, table: str) -> str | None:
-    """Store ``df`` as ``table`` and keep what the table held; returns the name of that copy, or None without an earlier table.
+    """Store ``df`` as ``table`` and keep what the table held; returns the name it has then, or None without an earlier table.
 
     The new rows are stored in full under a name of their own first, so a write
     that fails leaves the table as it was. Only the latest earlier version is
-    kept, as ``<table>_previous``.
+    kept, renamed to ``<table>_previous``; none of its rows are written again.
     """
     spark, following, previous = df.sparkSession, f"{table}_next", f"{table}_previous"
     drop_if_exists(spark, following)
     create_if_absent(df, following)
     existed = spark.catalog.tableExists(table)
     if existed:
-        table_copy(spark, table, previous)
-        drop_if_exists(spark, table)
+        drop_if_exists(spark, previous)
+        spark.sql(f"ALTER TABLE {_quote(table)} RENAME TO {_quote(previous)}")
     spark.sql(f"ALTER TABLE {_quote(following)} RENAME TO {_quote(table)}")
     return previous if existed else None
 

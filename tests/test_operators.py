@@ -79,6 +79,13 @@ def test_hot_keys_spread_over_buckets(spark):
     assert every == large
 
 
+def test_only_keys_of_large_groups_are_counted(spark):
+    found = hot_keys(spark.range(20_000).selectExpr("id % 5000 AS k"), "k", rows_per_task=1000)
+    assert found.collect() == []
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan[plan.index("Initial Plan"):] and "groupBy" not in plan
+
+
 def test_salted_join_plan_has_no_cartesian_product(spark):
     left, right = _skewed_sides(spark)
     plan = skew_safe_join(left, right, "k", "rk", salt_by="lid", rows_per_task=100)._jdf.queryExecution().executedPlan().toString()

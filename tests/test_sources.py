@@ -127,6 +127,15 @@ def test_replaced_table_keeps_its_earlier_version(spark, tmp_path):
     assert (rows("t_replace.fact"), rows("t_replace.fact_previous")) == ([3], [2])
 
 
+def test_earlier_version_is_not_written_again(spark, tmp_path):
+    create_database(spark, "t_kept", str(tmp_path / "db"))
+    files = lambda name: sorted(os.path.basename(f) for f in spark.table(name).inputFiles())
+    replace_table(spark.range(9), "t_kept.fact")
+    first = files("t_kept.fact")
+    replace_table(spark.range(5), "t_kept.fact")
+    assert first and files("t_kept.fact_previous") == first
+
+
 def test_load_counts_its_rows_while_writing(spark, sf001, tmp_path):
     assert_same_rows(E.counts_of_load(spark, sf001), duck(sf001), ROW_COUNTS_SQL)
     raw = RawTables.read(spark, sf001)
