@@ -40,10 +40,11 @@ def landed_records(spark: SparkSession, landing: str, datasets: Sequence[str] =
     """One row per landed record: ``dataset`` and ``record``, a map from each attribute that has a value to its text."""
     def of(dataset: str) -> DataFrame:
         columns = RAW_COLUMNS[dataset]
-        entries = ", ".join(f"struct('{c}' AS key, {q(c)} AS value)" for c in columns)
-        declared = f"map_from_entries(filter(array({entries}), e -> e.value IS NOT NULL))"
+        present = ", ".join(f"IF({q(c)} IS NULL, NULL, '{c}')" for c in columns)
+        keys = f"concat(array_compact(array({present})), map_keys({OTHER}))"
+        values = f"concat(array_compact(array({', '.join(map(q, columns))})), map_values({OTHER}))"
         return raw_landing_scan(spark, f"{landing}/{RAW_TABLES[dataset]}").select(
-            F.lit(dataset).alias("dataset"), F.expr(f"map_concat({declared}, {OTHER})").alias("record"))
+            F.lit(dataset).alias("dataset"), F.expr(f"map_from_arrays({keys}, {values})").alias("record"))
 
     first, *rest = map(of, datasets)
     for records in rest:

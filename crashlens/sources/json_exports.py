@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ESCAPED = re.compile(r"\\.", re.DOTALL)
+#: What may stand before a value: white space, and a byte order mark at the start of a file.
+BLANKS = " \t\n\x0b\x0c\r\ufeff"
 #: A whole object; or the first, a middle, or the last part of one that several tasks' ranges hold.
 WHOLE, OPENED, HELD, CLOSED = range(4)
 
@@ -30,10 +32,13 @@ def _pieces(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _ranges(pieces: DataFrame) -> DataFrame:
-    """One row per range of a file: whether it begins inside a string, and its last piece."""
-    quotes = F.length(F.regexp_replace(F.regexp_replace("value", r"(?s)\\.", ""), '[^"]', ""))
-    counted = pieces.select("file", "range", quotes.alias("quotes"), F.struct(F.monotonically_increasing_id().alias("at"), "value").alias("piece"))
-    ranges = counted.groupBy("file", "range").agg(F.sum("quotes").alias("quotes"), F.max("piece")["value"].alias("last"))
+    """One row per range of a file: whether it begins inside a string, and whether its last piece ends an array."""
+    bare = F.when(F.contains("value", F.lit("\\")), F.regexp_replace("value", r"(?s)\\.", "")).otherwise(F.col("value"))
+    closes = ~F.contains("value", F.lit("{")) & F.col("value").rlike(r"^[\s\x{FEFF}]*(\[\s*)?\]\s*\z")
+    counted = pieces.select("file", "range", bare.alias("bare"), closes.alias("closes"), F.monotonically_increasing_id().alias("at"))
+    quotes = F.octet_length("bare") - F.octet_length(F.replace("bare", F.lit('"')))
+    ranges = counted.groupBy("file", "range").agg(
+        F.sum(quotes).alias("quotes"), F.equal_null(F.max("at"), F.max(F.when(F.col("closes"), F.col("at")))).alias("closed"))
     before = Window.partitionBy("file").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     return ranges.withColumn("inside", F.coalesce(F.sum("quotes").over(before) % 2 == 1, F.lit(False)))
 
@@ -88,8 +93,8 @@ def json_export_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     broken = lambda: F.raise_error(F.concat(F.lit("not a complete JSON array of objects: "), F.col("file")))
 
     # the last piece of a file is what follows its last object
-    ends = ranges.groupBy("file").agg(F.max(F.struct("range", "last"))["last"].alias("last"))
-    bad = [row.file for row in ends.where(~F.col("last").rlike(r"^[\s\x{FEFF}]*(\[\s*)?\]\s*\z")).take(1)]
+    ends = ranges.groupBy("file").agg(F.max_by("closed", "range").alias("closed"))
+    bad = [row.file for row in ends.where("NOT closed").take(1)]
     files = pieces.inputFiles()
     if not bad and len(files) > ends.count():  # a file without a byte has no pieces
         bad = sorted(set(files) - {row.file for row in ends.select("file").collect()})
@@ -108,11 +113,10 @@ def json_export_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
     first = (F.col("range") == 0) & (F.col("at") == 0)
     mark = F.when(first, F.lit("[")).otherwise(F.lit(","))
-    text = F.regexp_replace("text", r"^[\s\x{FEFF}]+", "")
-    end = F.when(first, text.rlike(r"^\[\s*\]\s*}\z")).otherwise(text.rlike(r"^\]\s*}\z"))
-    body = F.expr("substring(text, 2)")
+    text, body = F.ltrim("text", F.lit(BLANKS)), F.expr("substring(text, 2)")
+    end = ~F.contains("text", F.lit("{")) & F.when(first, F.col("text").rlike(r"^\[\s*\]\s*}\z")).otherwise(F.col("text").rlike(r"^\]\s*}\z"))
     record = F.from_json(body, "map<string,string>", {"allowSingleQuotes": "false"})
     checked = objects.withColumn("text", text).where(~end).select(
-        "file", F.when(F.col("text").startswith(mark) & body.rlike(r"^\s*\{"), record).alias("record"))
+        "file", F.when(F.col("text").startswith(mark) & F.ltrim(body, F.lit(BLANKS[:-1])).startswith("{"), record).alias("record"))
     kept = F.map_filter("record", lambda _, value: value.isNotNull())
     return checked.select("file", F.when(F.col("record").isNull(), broken()).otherwise(kept).alias("record"))

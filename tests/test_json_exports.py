@@ -8,7 +8,7 @@ import random
 import pytest
 
 from crashlens.plans.exports import export_paths, land_exports, landed_records
-from crashlens.sources.json_exports import json_export_records
+from crashlens.sources.json_exports import _pieces, _ranges, json_export_records
 
 
 def read(spark, *paths):
@@ -62,3 +62,10 @@ def test_landing(spark, tmp_path):
     land_exports(spark, export_paths(str(files)), landing)
     got = sorted((r.dataset, sorted(r.record.items())) for r in landed_records(spark, landing).collect())
     assert got == [("crash", [("crash_record_id", "c")]), ("crash", [("crash_record_id", "c"), ("new", "1"), ("street_name", "")]), ("vehicle", [("crash_unit_id", "7")])]
+
+
+def test_ranges_are_counted_without_sorting_texts(spark, tmp_path):
+    (tmp_path / "a.json").write_text('[{"a": "x\\"}"},\n {"a": "y"}]')
+    found = _ranges(_pieces(spark, [str(tmp_path / "a.json")]))
+    assert [(r.quotes, r.closed, r.inside) for r in found.collect()] == [(8, True, False)]
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
