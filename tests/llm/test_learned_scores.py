@@ -2,9 +2,11 @@
 
 import random
 
+from crashlens.llm import text_quality
 from crashlens.llm.text_quality import classify
 from crashlens.llm.toxicity import Training, features, fit, score_toxicity, train
-from crashlens.llm.hashing import WordHashes
+from crashlens.llm.hashing import WordHashes, word_hashes
+from crashlens.session import Scratch
 from tests.llm.conftest import words
 
 import numpy as np
@@ -59,3 +61,25 @@ def test_quality_sees_the_order_of_words(spark, make_docs):
     trusted = spark.createDataFrame([(k,) for k in range(200)], "doc_id long")
     kept = {r.doc_id: r.kept for r in classify(make_docs(texts), trusted).collect()}
     assert sum(kept[k] for k in range(300)) >= 290 and not any(kept[k] for k in range(300, 330))
+
+
+def test_quality_in_parts_gives_the_same_and_leaves_no_counts(spark, make_docs, odd_texts, monkeypatch):
+    texts = [(k, " ".join(words(k % 90, 80))) for k in range(100, 200)] + odd_texts
+    trusted, removed = spark.createDataFrame([(k,) for k in range(100, 180)], "doc_id long"), []
+    remove = Scratch.remove
+    monkeypatch.setattr(Scratch, "remove", lambda self, name: (remove(self, name), removed.append(name)))
+
+    def rows():
+        found = classify(make_docs(texts), trusted).select("doc_id", "perplexity", "kept").collect()
+        return sorted((r.doc_id or 0, round(r.perplexity or 0, 4), r.kept) for r in found)
+
+    whole = rows()
+    monkeypatch.setattr(text_quality, "PART_CHARS", 1000)
+    assert rows() == whole
+    assert {"trusted", "pairs0", "pairs3", "gains", "packed"} <= set(removed)
+
+
+def test_word_hashes_follow_the_words():
+    for text in (b"", b" \n", b"a", b" ab  abc\x0bab ", b"x" * 100 + b" y " + b"x" * 64 + b" " + b"x" * 100, b"12345678 123456789 12345678"):
+        found, known = word_hashes(text).tolist(), text.split()
+        assert len(found) == len(known) and len(set(zip(found, known))) == len(set(found)) == len(set(known))
